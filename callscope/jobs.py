@@ -469,3 +469,109 @@ def dataset_column_profile(spark, tables_dir) -> DataFrame:
 
 def dataset_value_counts(spark, tables_dir) -> DataFrame:
     return profile.value_counts(call_table(spark, tables_dir))
+
+
+# --- checks, exports, streaming and incremental runs -----------------------------------
+
+def rank_payload_quarantine(spark, tables_dir, p: BuildParams = BuildParams()) -> DataFrame:
+    """Quarantine unusable ranking payloads into a side table and return its rows."""
+    from callscope.plans.quality import write_quarantine
+    path = fresh_workspace(spark, "rank_payload_quarantine")
+    write_quarantine(source(spark, tables_dir).read("rank_outputs"), path, p)
+    return spark.read.parquet(path)
+
+
+def call_table_checks(spark, tables_dir, p: BuildParams = BuildParams()) -> DataFrame:
+    """Violation counts of the call table's invariants; fails when any is above 0."""
+    from callscope.plans.quality import assert_call_table
+    return assert_call_table(call_table(spark, tables_dir, p), p)
+
+
+def report_table_export(spark, tables_dir, sep: str = ",", path: str | None = None) -> DataFrame:
+    """Export the agent scorecard as delimited text and return the file read back."""
+    from callscope.sources.export import export_report, read_report
+    card = agent_scorecard(spark, tables_dir)
+    out = path or fresh_workspace(spark, "report_table_export")
+    export_report(card, out, sep)
+    return read_report(spark, out, card.schema, sep)
+
+
+def call_level_csv_export(spark, tables_dir, folder: str | None = None,
+                          base: str = "call_level_data",
+                          max_bytes: int = 9 * 1024 * 1024) -> DataFrame:
+    """Export the call table as size-limited CSV shards; one row per shard."""
+    from callscope.sources.shards import export_csv_shards
+    out = folder or fresh_workspace(spark, "call_level_csv")
+    return export_csv_shards(call_table(spark, tables_dir), out, base, max_bytes)
+
+
+def call_shards_load(spark, tables_dir, folder: str | None = None,
+                     base: str = "call_level_data") -> DataFrame:
+    """Load the call table from its CSV shards (exporting them first when no folder is given)."""
+    from callscope.sources.shards import export_csv_shards, load_csv_shards
+    if folder is None:
+        folder = fresh_workspace(spark, "call_level_csv")
+        export_csv_shards(call_table(spark, tables_dir), folder, base)
+    df = load_csv_shards(spark, folder, base)
+    return df.select("call_id", "call_date", "agent_name", "order_count", "points",
+                     "pitches_in_order", "recommended_in_order", "in_frontend_target",
+                     "objection_reason", "happy_path")
+
+
+def call_level_incremental_merge(spark, tables_dir, path: str | None = None,
+                                 step_days: int = 90,
+                                 p: BuildParams = BuildParams()) -> DataFrame:
+    """Maintain the stored call table with incremental runs covering the window.
+
+    Runs of ``step_days`` days cover the window (plus a margin for late
+    rows); the last run is repeated to show it is harmless.
+    """
+    import datetime as _dt
+
+    from callscope.functions.dates import as_date
+    from callscope.plans.incremental import merge_run, read_current, run_range
+    store = path or fresh_workspace(spark, "call_level_store")
+    src = source(spark, tables_dir)
+    start = as_date(p.start_date) - _dt.timedelta(days=7)
+    end = as_date(p.end_date) + _dt.timedelta(days=14)
+    run_range(spark, src, store, start, end, step_days, p)
+    merge_run(spark, src, store, end - _dt.timedelta(days=step_days - 1), end, p)
+    return read_current(spark, store).select(
+        "call_id", "call_date", "agent_name", "avg_points_on_first_pitch",
+        "performance_quartile", "points", "points_on_first_pitch", "happy_path")
+
+
+def _stream_job(spark, tables_dir, start, name):
+    from callscope.streaming.jobs import run_to_end
+    return run_to_end(start, spark, tables_dir, fresh_workspace(spark, name))
+
+
+def view_flags_stream(spark, tables_dir) -> DataFrame:
+    from callscope.streaming.jobs import view_flags_stream as start
+    return _stream_job(spark, tables_dir, start, "view_flags_stream").select(
+        "call_id", *K.VIEW_MODULES)
+
+
+def pitch_lists_stream(spark, tables_dir) -> DataFrame:
+    from callscope.streaming.jobs import pitch_lists_stream as start
+    return _stream_job(spark, tables_dir, start, "pitch_lists_stream").select(
+        "call_id", "call_date", *K.PITCH_LIST_COLUMNS, "has_payless_pitch")
+
+
+def sales_stream_upsert(spark, tables_dir) -> DataFrame:
+    from callscope.streaming.jobs import sales_stream as start
+    return _stream_job(spark, tables_dir, start, "sales_stream").select("call_id", "points", "gcv")
+
+
+def rank_outputs_stream_latest(spark, tables_dir) -> DataFrame:
+    from callscope.streaming.jobs import rank_outputs_stream as start
+    out = _stream_job(spark, tables_dir, start, "rank_outputs_stream")
+    cols = [c for c in K.parsed_rankings(latest_rank_output(spark, tables_dir)).columns]
+    return out.select(*cols)
+
+
+def adhoc_metric_sql(spark, tables_dir, question: str | None = None,
+                     fs: FilterSet = FilterSet(), report_date=None) -> DataFrame:
+    """Answer a parameterised SQL question over the call-table scopes."""
+    from callscope.operators.adhoc import CENTER_WTD_QUESTION, ask
+    return ask(call_table(spark, tables_dir), question or CENTER_WTD_QUESTION, fs, report_date)

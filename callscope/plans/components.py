@@ -137,34 +137,38 @@ PITCH_LIST_COLUMNS = (
 )
 
 
-def call_pitch_lists(pitch_events: DataFrame, p: BuildParams = BuildParams()) -> DataFrame:
-    """Ordered pitch lists per call, unknown keys cleaned out.
-
-    One aggregation on call_id: earliest call date, the payless test over all
-    entries (before cleaning), and the clean entries collected as structs.
-    Sorting the structs orders them by (pitch_index, product_pitched,
-    canonical_key, plan_category), nulls first.
-    """
-    rows = pitch_events.where(
+def pitch_rows(pitch_events: DataFrame, p: BuildParams = BuildParams()) -> DataFrame:
+    """Pitch rows that take part in a call's lists: in the window, with a product."""
+    return pitch_events.where(
         F.col("call_id").isNotNull() & F.col("product_pitched").isNotNull()
         & _window("call_date", p)
     )
+
+
+def pitch_list_aggregates() -> list[Column]:
+    """Per-call aggregates of pitch rows: earliest date, payless test, clean entries.
+
+    The payless test looks at every entry (before cleaning); the entries
+    collected are the clean ones, as structs so that sorting them orders by
+    (pitch_index, product_pitched, canonical_key, plan_category), nulls first.
+    """
     entry = F.struct("pitch_index", "product_pitched", "canonical_key", "plan_category")
-    agg = rows.groupBy("call_id").agg(
+    return [
         F.min("call_date").alias("call_date"),
         F.bool_or(F.coalesce(F.col("canonical_key").contains("payless"), F.lit(False)))
         .alias("has_payless_pitch"),
         F.collect_list(F.when(~is_unknown_key("canonical_key"), entry)).alias("_entries"),
-    )
+    ]
+
+
+def finish_pitch_lists(agg: DataFrame) -> DataFrame:
+    """Ordered lists and first pitch from the per-call aggregates."""
     entries = F.sort_array("_entries")
-    lists = {
-        "pitches_in_order": F.transform(entries, lambda e: e["product_pitched"]),
-        "pitches_canonical_in_order": F.transform(entries, lambda e: e["canonical_key"]),
-        "pitches_plan_category_in_order": F.transform(entries, lambda e: e["plan_category"]),
-    }
     return agg.select(
         "call_id", "call_date",
-        *[c.alias(n) for n, c in lists.items()],
+        F.transform(entries, lambda e: e["product_pitched"]).alias("pitches_in_order"),
+        F.transform(entries, lambda e: e["canonical_key"]).alias("pitches_canonical_in_order"),
+        F.transform(entries, lambda e: e["plan_category"]).alias("pitches_plan_category_in_order"),
         F.get(entries, 0)["product_pitched"].alias("first_pitch"),
         F.get(entries, 0)["canonical_key"].alias("first_pitch_canonical"),
         F.get(entries, 0)["plan_category"].alias("first_pitch_plan_category"),
@@ -172,9 +176,15 @@ def call_pitch_lists(pitch_events: DataFrame, p: BuildParams = BuildParams()) ->
     )
 
 
-def latest_rank_output(rank_outputs: DataFrame, p: BuildParams = BuildParams()) -> DataFrame:
-    """Latest ranking output per call (null timestamps rank lowest)."""
-    rows = rank_outputs.where(
+def call_pitch_lists(pitch_events: DataFrame, p: BuildParams = BuildParams()) -> DataFrame:
+    """Ordered pitch lists per call, unknown keys cleaned out (one aggregation on call_id)."""
+    return finish_pitch_lists(
+        pitch_rows(pitch_events, p).groupBy("call_id").agg(*pitch_list_aggregates()))
+
+
+def rank_rows(rank_outputs: DataFrame, p: BuildParams = BuildParams()) -> DataFrame:
+    """Ranking outputs with a call id and a payload (model name matched ignoring case)."""
+    return rank_outputs.where(
         (F.lower("modelFieldName") == F.lit(p.rank_model_name.lower()))
         & F.col("correlationId").isNotNull() & F.col("outputValueString").isNotNull()
     ).select(
@@ -182,11 +192,17 @@ def latest_rank_output(rank_outputs: DataFrame, p: BuildParams = BuildParams())
         F.col("_timeStamp").alias("ts"),
         F.col("outputValueString").alias("payload"),
     ).where(F.col("call_id").isNotNull())
+
+
+def latest_rank_aggregates() -> list[Column]:
+    """Latest payload per call; null timestamps rank below all others."""
     rank = F.struct(F.col("ts").isNotNull(), F.col("ts"))
-    return rows.groupBy("call_id").agg(
-        F.max("ts").alias("output_ts"),
-        F.max_by("payload", rank).alias("payload"),
-    )
+    return [F.max("ts").alias("output_ts"), F.max_by("payload", rank).alias("payload")]
+
+
+def latest_rank_output(rank_outputs: DataFrame, p: BuildParams = BuildParams()) -> DataFrame:
+    """Latest ranking output per call."""
+    return rank_rows(rank_outputs, p).groupBy("call_id").agg(*latest_rank_aggregates())
 
 
 def call_recommendations(latest: DataFrame) -> DataFrame:
@@ -209,15 +225,21 @@ def parsed_rankings(latest: DataFrame) -> DataFrame:
     )
 
 
-def view_flags(element_views: DataFrame, p: BuildParams = BuildParams()) -> DataFrame:
-    """Three per-call flags for screen modules shown inside the window."""
-    rows = element_views.where(
+def view_rows(element_views: DataFrame, p: BuildParams = BuildParams()) -> DataFrame:
+    """Views of the tracked modules inside the window, keyed by call_id."""
+    return element_views.where(
         F.col("callId").isNotNull() & _window("event_ts", p)
         & F.col("moduleName").isin(*VIEW_MODULES.values())
-    )
-    return rows.groupBy(F.col("callId").alias("call_id")).agg(
-        *[F.bool_or(F.col("moduleName") == F.lit(m)).alias(n) for n, m in VIEW_MODULES.items()]
-    )
+    ).withColumnRenamed("callId", "call_id")
+
+
+def view_aggregates() -> list[Column]:
+    return [F.bool_or(F.col("moduleName") == F.lit(m)).alias(n) for n, m in VIEW_MODULES.items()]
+
+
+def view_flags(element_views: DataFrame, p: BuildParams = BuildParams()) -> DataFrame:
+    """Three per-call flags for screen modules shown inside the window."""
+    return view_rows(element_views, p).groupBy("call_id").agg(*view_aggregates())
 
 
 def agent_call_attributes(agent_call_report: DataFrame, agent_calls: DataFrame,
@@ -247,18 +269,27 @@ def points_values(order_points: DataFrame) -> DataFrame:
         F.col("call_id").isNotNull() & F.col("points").isNotNull())
 
 
+def points_gcv_rows(order_points: DataFrame, plan_orders: DataFrame) -> DataFrame:
+    """Usable points and non-null contract values stacked as (call_id, points, gcv) rows."""
+    pts = points_values(order_points).select(
+        "call_id", "points", F.lit(None).cast("double").alias("gcv"))
+    gcv = plan_orders.where(F.col("call_id").isNotNull() & F.col("gcv_v2").isNotNull()).select(
+        "call_id", F.lit(None).cast("double").alias("points"), F.col("gcv_v2").alias("gcv"))
+    return pts.unionByName(gcv)
+
+
+def points_gcv_aggregates() -> list[Column]:
+    return [F.sum("points").alias("points"), F.sum("gcv").alias("gcv")]
+
+
 def call_points_gcv(order_points: DataFrame, plan_orders: DataFrame) -> DataFrame:
     """Total points and total contract value per call.
 
     Both inputs are stacked and summed in one aggregation, so the result
     needs a single shuffle on call_id instead of two plus a join.
     """
-    pts = points_values(order_points).select(
-        "call_id", "points", F.lit(None).cast("double").alias("gcv"))
-    gcv = plan_orders.where(F.col("call_id").isNotNull() & F.col("gcv_v2").isNotNull()).select(
-        "call_id", F.lit(None).cast("double").alias("points"), F.col("gcv_v2").alias("gcv"))
-    return pts.unionByName(gcv).groupBy("call_id").agg(
-        F.sum("points").alias("points"), F.sum("gcv").alias("gcv"))
+    return points_gcv_rows(order_points, plan_orders).groupBy("call_id").agg(
+        *points_gcv_aggregates())
 
 
 def plan_canonical_keys(plan_master: DataFrame) -> DataFrame:

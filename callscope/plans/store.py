@@ -15,11 +15,17 @@ from callscope.sources.schemas import CALL_TABLE_COLUMNS, CALL_TABLE_SCHEMA
 VIEW_NAME = "call_level"
 
 
-def write_call_table(df: DataFrame, path: str) -> None:
-    """Write (or replace the written dates of) the call table at ``path``."""
-    (df.select(*CALL_TABLE_COLUMNS).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("call_date").parquet(path))
+def write_call_table(df: DataFrame, path: str, replace_dates_only: bool = True) -> None:
+    """Write the call table at ``path``, partitioned by call_date.
+
+    With ``replace_dates_only`` only the date partitions present in ``df``
+    are replaced (dynamic partition overwrite); otherwise ``path`` is
+    written as a whole and marked complete with Spark's success marker.
+    """
+    writer = df.select(*CALL_TABLE_COLUMNS).write.mode("overwrite")
+    if replace_dates_only:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("call_date").parquet(path)
 
 
 def read_call_table(spark: SparkSession, path: str) -> DataFrame:
