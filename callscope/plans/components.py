@@ -99,17 +99,17 @@ def latest_objection(frontend_sessions: DataFrame, agent_calls: DataFrame,
                      p: BuildParams = BuildParams()) -> DataFrame:
     """Objection reason of the latest qualifying session per target call.
 
-    ``max_by`` keeps the reason of the latest session even when it is null;
-    it aggregates map-side first, so a call with many sessions is reduced
-    before the shuffle.
+    The maximum of (session start, reason) keeps the reason of the latest
+    session even when it is null (ties on the start go to the larger
+    reason). It aggregates map-side first, so a call with many sessions is
+    reduced before the shuffle.
     """
     sessions = frontend_sessions.where(
         F.col("call_id").isNotNull() & F.col("session_start_date").isNotNull()
         & _window("session_start_date", p)
     ).join(target_center_lookup(agent_calls, p).select("call_id"), "call_id", "left_semi")
-    return sessions.groupBy("call_id").agg(
-        F.max_by("objection_reason", "session_start_date").alias("objection_reason")
-    )
+    latest = F.max(F.struct("session_start_date", "objection_reason"))
+    return sessions.groupBy("call_id").agg(latest["objection_reason"].alias("objection_reason"))
 
 
 def failed_qualification_ids(qualification_results: DataFrame,
@@ -195,9 +195,13 @@ def rank_rows(rank_outputs: DataFrame, p: BuildParams = BuildParams()) -> DataFr
 
 
 def latest_rank_aggregates() -> list[Column]:
-    """Latest payload per call; null timestamps rank below all others."""
-    rank = F.struct(F.col("ts").isNotNull(), F.col("ts"))
-    return [F.max("ts").alias("output_ts"), F.max_by("payload", rank).alias("payload")]
+    """Latest payload per call; null timestamps rank below all others.
+
+    Ties on the timestamp go to the larger payload text, so the pick is
+    deterministic.
+    """
+    latest = F.max(F.struct(F.col("ts").isNotNull(), F.col("ts"), F.col("payload")))
+    return [F.max("ts").alias("output_ts"), latest["payload"].alias("payload")]
 
 
 def latest_rank_output(rank_outputs: DataFrame, p: BuildParams = BuildParams()) -> DataFrame:
