@@ -1,8 +1,13 @@
-"""DuckDB SQL stating what some component queries return.
+"""DuckDB SQL stating what queries return, used to test the Spark jobs.
 
-Each ``sql/<name>.sql`` file is a single query over the raw tables (as
-views under their own names) with the default build parameters. The test
-suite runs them with DuckDB and compares the results with the Spark jobs.
+* ``plans/sql/<name>.sql``: component queries over the raw tables;
+* ``plans/call_sql/call_table.sql``: the whole 64-column call table;
+* ``operators/sql/<name>.sql``: reports over the call table, read as the
+  view ``call_level``.
+
+``reference_sql(name)`` returns one self-contained statement over the raw
+tables (registered as views under their own names) with the default
+build parameters; report statements get the call table as a CTE.
 """
 
 from __future__ import annotations
@@ -10,10 +15,37 @@ from __future__ import annotations
 from importlib import resources
 
 
+def _folder(package: str, sub: str):
+    return resources.files(package).joinpath(sub)
+
+
+def _names(package: str, sub: str) -> list[str]:
+    return sorted(p.name[:-4] for p in _folder(package, sub).iterdir() if p.name.endswith(".sql"))
+
+
+def component_names() -> list[str]:
+    return _names("callscope.plans", "sql")
+
+
+def report_names() -> list[str]:
+    return _names("callscope.operators", "sql")
+
+
+def call_table_sql() -> str:
+    return _folder("callscope.plans", "call_sql").joinpath("call_table.sql").read_text()
+
+
+def report_body(name: str) -> str:
+    """The report statement over the view ``call_level``."""
+    return _folder("callscope.operators", "sql").joinpath(f"{name}.sql").read_text()
+
+
 def reference_sql(name: str) -> str:
-    return resources.files("callscope.plans").joinpath("sql", f"{name}.sql").read_text()
+    if name in component_names():
+        return _folder("callscope.plans", "sql").joinpath(f"{name}.sql").read_text()
+    return (f"WITH call_level AS (\n{call_table_sql()}\n)\n"
+            f"SELECT * FROM (\n{report_body(name)}\n) AS result")
 
 
 def reference_names() -> list[str]:
-    folder = resources.files("callscope.plans").joinpath("sql")
-    return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))
+    return sorted(set(component_names()) | set(report_names()))
