@@ -89,13 +89,32 @@ def payload_problem(payload) -> Column:
 
 
 def parse_entry(payload) -> Column:
-    """The first entry of ``data`` parsed into ENTRY_SCHEMA; null when there is none."""
+    """The first entry of ``data`` parsed into ENTRY_SCHEMA; null when there is none.
+
+    Prefer ``with_entry``, which computes the parsing steps once per row.
+    """
     p = _c(payload)
     first = F.get(data_items(p), 0)
     ok = is_json_value(p) & _starts_object(first)
     return F.when(ok, F.from_json(first, ENTRY_SCHEMA, JSON_OPTIONS))
 
 
+def with_entry(df, payload: str = "payload", name: str = "_entry"):
+    """``df`` plus the parsed first entry of its payload column.
+
+    The steps are separate projections, so each JSON parse runs once per
+    row: the optimizer does not merge projections when that would repeat
+    an expensive expression.
+    """
+    staged = df.withColumns({
+        "_valid": is_json_value(payload),
+        "_first": F.get(data_items(payload), 0),
+    })
+    ok = F.col("_valid") & _starts_object(F.col("_first"))
+    return staged.withColumn(name, F.when(ok, F.from_json("_first", ENTRY_SCHEMA, JSON_OPTIONS))) \
+        .drop("_valid", "_first")
+
+
 def recommendation_columns(entry) -> list[Column]:
     """Recommended names, canonical keys, standardised types and top type.
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callscope.functions.dates import in_range
-from callscope.functions.payload import parse_entry, recommendation_columns, score_columns
+from callscope.functions.payload import recommendation_columns, score_columns, with_entry
 from callscope.functions.text import (
     is_unknown_key,
     noterm,
@@ -211,17 +211,17 @@ def latest_rank_output(rank_outputs: DataFrame, p: BuildParams = BuildParams())
 
 def call_recommendations(latest: DataFrame) -> DataFrame:
     """Recommendation lists parsed from each call's latest payload."""
-    return latest.select("call_id", *recommendation_columns(parse_entry("payload")))
+    return with_entry(latest).select("call_id", *recommendation_columns(F.col("_entry")))
 
 
 def rank_scores(latest: DataFrame) -> DataFrame:
     """Probabilities, expected points and score gaps from each call's latest payload."""
-    return latest.select("call_id", *score_columns(parse_entry("payload")))
+    return with_entry(latest).select("call_id", *score_columns(F.col("_entry")))
 
 
 def parsed_rankings(latest: DataFrame) -> DataFrame:
     """Recommendations and scores in one pass over the parsed payload."""
-    parsed = latest.select("call_id", parse_entry("payload").alias("_entry"))
+    parsed = with_entry(latest).select("call_id", "_entry")
     return parsed.select(
         "call_id",
         *recommendation_columns(F.col("_entry")),

@@ -19,7 +19,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from callscope.functions.payload import parse_entry, recommendation_columns, score_columns
 from callscope.params import BuildParams
 from callscope.plans import components as K
 from callscope.sources.schemas import RAW_SCHEMAS
@@ -80,8 +79,7 @@ def sales_stream(spark, tables_dir, output_path, checkpoint_path, **kw) -> Strea
 
 
 def _parsed_ranking(batch: DataFrame) -> DataFrame:
-    entry = parse_entry("payload")
-    return batch.select("call_id", *recommendation_columns(entry), *score_columns(entry))
+    return K.parsed_rankings(batch)
 
 
 def rank_outputs_stream(spark, tables_dir, output_path, checkpoint_path,
