@@ -155,3 +155,30 @@ def test_default_periods_rules(lo, hi):
         assert (a, b, c, d) == (lo, lo, lo, lo)
     elif b < c and c.weekday() == 0 and d.weekday() == 6 and (d - c).days == 6:
         assert b == c - dt.timedelta(days=1) and a == max(c - dt.timedelta(days=28), lo)
+
+
+def test_exact_quantiles_through_the_sketch_path(spark, monkeypatch):
+    # a small sketch accuracy forces the bracketed path on a few thousand rows,
+    # with one value repeated in about a third of them
+    monkeypatch.setattr(distribution, "ACCURACY", 100)
+    rnd = random.Random(3)
+    vals = [1.0 if rnd.random() < 0.33 else rnd.random() * 10 for _ in range(3000)]
+    df = spark.createDataFrame([(i % 2, v) for i, v in enumerate(vals)], "g int, x double")
+    qs = [0, .2, .25, .5, .75, .8, 1]
+    got = distribution.quantile_array(df, "x", qs)
+    assert np.allclose(got, [np.quantile(vals, q) for q in qs])
+    for r in distribution.exact_quantiles(df, "x", qs, by=("g",)).collect():
+        part = [v for i, v in enumerate(vals) if i % 2 == r.g]
+        assert abs(r.value - np.quantile(part, qs[r.q_index])) < 1e-9
+
+
+def test_approx_bands_within_rank_bound(spark):
+    df, rows = _calls(spark, n=2000, seed=11)
+    r = distribution.confidence_bands(df, approx=True).collect()[0]
+    vals = sorted(x.expected_points_gap_1_2 for x in rows if x.expected_points_gap_1_2 is not None)
+    n = len(vals)
+    for q, got in ((0.25, r.p25), (0.75, r.p75)):
+        a = max(0, int(np.floor((q - 0.01) * (n - 1))))
+        b = min(n - 1, int(np.ceil((q + 0.01) * (n - 1))))
+        assert vals[a] <= got <= vals[b]
+    assert abs(r.pct_below - 100.0 * sum(v < r.p25 for v in vals) / n) < 1e-9
