@@ -3,9 +3,10 @@
 ``build_call_table`` composes the components into the 64-column table.
 Every component is keyed by ``call_id``; Spark hash-partitions each input
 once on that key and keeps the partitioning through the chain of joins.
-The two lookups keyed otherwise (plan key, agent name) are small and
-bounded by the plan catalogue and the number of agents, so adaptive
-execution broadcasts them at run time from their measured size.
+The two lookups keyed otherwise (plan key, agent name) are bounded by the
+plan catalogue and by the number of agents; their row counts are checked
+and, under a fixed bound, they are broadcast, so the call rows are never
+reshuffled by those skewed keys.
 
 The agent quartiles are computed over the call rows themselves. To avoid
 running the whole lineage twice, the agent-less table is materialised
@@ -24,6 +25,18 @@ from callscope.plans import components as K
 from callscope.sources.schemas import CALL_TABLE_COLUMNS, CALL_TABLE_SCHEMA
 from callscope.sources.tables import TableSource
 
+# Lookups with at most this many rows are broadcast to every task; larger
+# ones are joined by shuffling both sides (adaptive execution may still
+# broadcast them from their measured size).
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def bounded_broadcast(small: DataFrame, bound_from: DataFrame | None = None) -> DataFrame:
+    """``small`` marked for broadcast when its row count (or that of the table
+    that bounds it) is at most BROADCAST_MAX_ROWS; otherwise unchanged."""
+    rows = (bound_from if bound_from is not None else small).count()
+    return F.broadcast(small) if rows <= BROADCAST_MAX_ROWS else small
+
 
 def agent_quartiles(calls: DataFrame) -> DataFrame:
     """Average first-pitch points per agent and its performance quartile (1 = best).
@@ -79,9 +92,17 @@ def assemble(pitch_lists: DataFrame, rankings: DataFrame, *, target_ids: DataFra
                           if c not in ("performance_quartile", "avg_points_on_first_pitch")])
 
 
-def add_agent_quartiles(calls: DataFrame) -> DataFrame:
-    """Attach each call's agent average and quartile; the final column layout."""
+def add_agent_quartiles(calls: DataFrame, check_size: bool = False) -> DataFrame:
+    """Attach each call's agent average and quartile; the final column layout.
+
+    The agent table has one row per agent. With ``check_size`` (for a
+    materialised input) its row count is checked and a small table is
+    broadcast, so the calls are not shuffled by agent name, whose values
+    are skewed (a shared queue account takes many calls).
+    """
     q = agent_quartiles(calls)
+    if check_size:
+        q = bounded_broadcast(q)
     out = calls.join(q, "agent_name", "left")
     return out.select(*[F.col(f.name).cast(f.dataType).alias(f.name)
                         for f in CALL_TABLE_SCHEMA.fields])
@@ -97,7 +118,10 @@ def build_call_table(src: TableSource, p: BuildParams = BuildParams(),
 
     pitch_lists = K.call_pitch_lists(pitch_events, p)
     rankings = K.parsed_rankings(K.latest_rank_output(src.read("rank_outputs"), p))
-    lookup = K.plan_points_lookup(plan_orders, src.read("plan_master"), order_points)
+    plan_master = src.read("plan_master")
+    # one row per plan key at most, so the catalogue's size bounds the lookup
+    lookup = bounded_broadcast(K.plan_points_lookup(plan_orders, plan_master, order_points),
+                               bound_from=plan_master)
     base = assemble(
         pitch_lists, rankings,
         target_ids=K.target_session_call_ids(src.read("frontend_sessions"), agent_calls, p),
@@ -113,4 +137,4 @@ def build_call_table(src: TableSource, p: BuildParams = BuildParams(),
     )
     if materialize:
         base = base.checkpoint(eager=True)
-    return add_agent_quartiles(base)
+    return add_agent_quartiles(base, check_size=materialize)

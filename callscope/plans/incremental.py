@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from callscope.functions.dates import as_date, in_range
 from callscope.params import BuildParams
 from callscope.plans import components as K
-from callscope.plans.call_level import add_agent_quartiles, assemble
+from callscope.plans.call_level import add_agent_quartiles, assemble, bounded_broadcast
 from callscope.plans.store import read_call_table, write_call_table
 from callscope.sources.tables import TableSource
 
@@ -80,8 +80,10 @@ def rebuild_calls(src: TableSource, ids: DataFrame, p: BuildParams) -> DataFrame
     agent_calls = raw["agent_calls"]
     pitch_lists = K.call_pitch_lists(raw["pitch_events"], p)
     rankings = K.parsed_rankings(K.latest_rank_output(raw["rank_outputs"], p))
-    lookup = K.plan_points_lookup(src.read("plan_orders"), src.read("plan_master"),
-                                  src.read("order_points"))
+    plan_master = src.read("plan_master")
+    lookup = bounded_broadcast(K.plan_points_lookup(src.read("plan_orders"), plan_master,
+                                                    src.read("order_points")),
+                               bound_from=plan_master)
     return assemble(
         pitch_lists, rankings,
         target_ids=K.target_session_call_ids(raw["frontend_sessions"], agent_calls, p),
