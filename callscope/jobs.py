@@ -575,3 +575,29 @@ def adhoc_metric_sql(spark, tables_dir, question: str | None = None,
     """Answer a parameterised SQL question over the call-table scopes."""
     from callscope.operators.adhoc import CENTER_WTD_QUESTION, ask
     return ask(call_table(spark, tables_dir), question or CENTER_WTD_QUESTION, fs, report_date)
+
+
+def pitch_count_outcomes(spark, tables_dir, date_from=None, date_to=None) -> DataFrame:
+    """Conversion and value by the number of clean pitches on a call."""
+    from callscope.operators.pitching import pitch_count_outcomes as report
+    return report(call_table(spark, tables_dir), date_from, date_to)
+
+
+def recommendation_hit_position(spark, tables_dir) -> DataFrame:
+    """Best recommendation slot pitched on each call and the pitch position that hit it."""
+    from callscope.operators.pitching import recommendation_hit_position as report
+    return report(call_table(spark, tables_dir))
+
+
+def tier_mix_by_agent_tier(spark, tables_dir, grain: str = "week", date_from=None,
+                           date_to=None) -> DataFrame:
+    """First-pitch tier shares per agent tier and period."""
+    from callscope.operators.pitching import tier_mix_by_agent_tier as report
+    return report(call_table(spark, tables_dir), grain, date_from, date_to)
+
+
+def objection_reason_mix(spark, tables_dir, grain: str = "week", date_from=None,
+                         date_to=None) -> DataFrame:
+    """Objection reason shares among non-converting target calls per period."""
+    from callscope.operators.pitching import objection_reason_mix as report
+    return report(call_table(spark, tables_dir), grain, date_from, date_to)

@@ -182,3 +182,29 @@ def test_approx_bands_within_rank_bound(spark):
         b = min(n - 1, int(np.ceil((q + 0.01) * (n - 1))))
         assert vals[a] <= got <= vals[b]
     assert abs(r.pct_below - 100.0 * sum(v < r.p25 for v in vals) / n) < 1e-9
+
+
+def test_pitch_reports_bruteforce(spark):
+    from callscope import jobs
+    from callscope.operators.pitching import pitch_count_outcomes, recommendation_hit_position
+    import os
+    ct = jobs.call_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    rows = ct.collect()
+    hits = {r.call_id: r for r in recommendation_hit_position(ct).collect()}
+    for r in rows:
+        recs = [(x if x else None) for x in (r.recommended_canonical_in_order + [None] * 4)[:4]]
+        best, first_pos = None, None
+        for pos, key in enumerate(r.pitches_canonical_in_order, start=1):
+            ks = [k for k, rec in enumerate(recs, start=1)
+                  if key is not None and rec is not None and rec in key]
+            if ks:
+                best = min(best or 99, ks[0])
+                first_pos = first_pos or pos
+        assert (hits[r.call_id].hit_slot, hits[r.call_id].hit_pitch_position) == (best, first_pos)
+    by_count = {r.pitch_count: r for r in pitch_count_outcomes(ct).collect()}
+    for c in {len(r.pitches_in_order) for r in rows}:
+        group = [r for r in rows if len(r.pitches_in_order) == c]
+        assert by_count[c].calls == len(group)
+        want = 100.0 * sum(1 for r in group if (r.order_count or 0) > 0) / len(group)
+        assert abs(by_count[c].overall_cr - want) < 1e-9
+    assert abs(sum(r.share_pct for r in by_count.values()) - 100.0) < 1e-9
