@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callscope.functions.classify import sold
@@ -166,8 +166,6 @@ def wtd_rec_mix(df: DataFrame, report_date=None) -> DataFrame:
     Every non-null type of the table gets a row; null types stay in the
     window totals.
     """
-    from pyspark.sql import Window
-
     dates = reporting_dates(df, report_date)
     m_wtd, m_base = _wtd_masks(dates)
     g = df.groupBy(F.col("top_recommended_plan_type")).agg(
@@ -211,14 +209,16 @@ def wtd_bucket_kpis(df: DataFrame, report_date=None,
         in_b = F.col("classification_bucket") == F.lit(b)
         for tag, m in (("w", m_wtd), ("b", m_base)):
             s = m & in_b
-            aggs += [share_pct(F.col("gcv_on_first_pitch") > 0, s).alias(f"{tag}|{b}|first_pitch_cr"),
+            first_cr = share_pct(F.col("gcv_on_first_pitch") > 0, s)
+            aggs += [first_cr.alias(f"{tag}|{b}|first_pitch_cr"),
                      mean("gcv", s).alias(f"{tag}|{b}|gcv_per_call")]
         for metric in ("first_pitch_cr", "gcv_per_call"):
             items.append((b, metric))
     wide = df.where(m_wtd | m_base).agg(*aggs)
     structs = [
         F.struct(F.lit(b).alias("bucket"), F.lit(m).alias("metric"),
-                 F.col(f"`w|{b}|{m}`").alias("wtd_value"), F.col(f"`b|{b}|{m}`").alias("p4wa_value"))
+                 F.col(f"`w|{b}|{m}`").alias("wtd_value"),
+                 F.col(f"`b|{b}|{m}`").alias("p4wa_value"))
         for b, m in items
     ]
     long = wide.select(F.inline(F.array(*structs)))

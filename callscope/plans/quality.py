@@ -67,7 +67,8 @@ def call_table_checks(df: DataFrame, p: BuildParams = BuildParams()) -> DataFram
         *[F.sum(F.when(F.coalesce(c, F.lit(True)), 1).otherwise(0)).alias(n)
           for n, c in checks.items()])
     totals = per_call.agg(
-        F.coalesce(F.sum(F.when(F.col("_n") > 1, F.col("_n"))), F.lit(0)).alias("duplicate_call_id"),
+        F.coalesce(F.sum(F.when(F.col("_n") > 1, F.col("_n"))), F.lit(0))
+        .alias("duplicate_call_id"),
         *[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in checks])
     structs = [F.struct(F.lit(n).alias("check"), F.col(n).cast("bigint").alias("violations"))
                for n in CHECKS]

@@ -37,8 +37,8 @@ def resolve_column(df: DataFrame, candidates, required: bool = True):
             return c
     if required:
         raise MissingColumnsError(
-            f"none of the candidate columns {list(candidates)} present; available: {sorted(df.columns)}"
-        )
+            f"none of the candidate columns {list(candidates)} present; "
+            f"available: {sorted(df.columns)}")
     return None
 
 

@@ -1,7 +1,6 @@
 """Writers, readers, streaming upserts and incremental runs on the smallest tables."""
 
 import os
-import shutil
 import tempfile
 
 import pytest
@@ -137,3 +136,10 @@ def test_incremental_runs_equal_full_build(spark, sf0001, call_table):
     assert spark_rows(first, cols) == want
     assert spark_rows(again, cols) == want
     assert again.select("call_id").distinct().count() == again.count()
+
+
+def test_missing_required_columns_are_listed(spark, sf0001):
+    from callscope.sources.tables import MissingColumnsError, conform
+    df = spark.read.parquet(os.path.join(sf0001, "plan_orders.parquet")).drop("gcv_v2", "call_id")
+    with pytest.raises(MissingColumnsError, match=r"\['call_id', 'gcv_v2'\]"):
+        conform(df, "plan_orders")

@@ -84,7 +84,8 @@ def test_histogram_single_value_and_empty(spark):
 def test_confidence_bands_bruteforce(spark):
     df, rows = _calls(spark)
     r = distribution.confidence_bands(df).collect()[0]
-    vals = np.array([x.expected_points_gap_1_2 for x in rows if x.expected_points_gap_1_2 is not None])
+    vals = np.array([x.expected_points_gap_1_2 for x in rows
+                     if x.expected_points_gap_1_2 is not None])
     p25, p75 = np.quantile(vals, .25), np.quantile(vals, .75)
     assert r.n == len(vals) and abs(r.p25 - p25) < 1e-9 and abs(r.p75 - p75) < 1e-9
     assert abs(r.pct_below - 100 * np.mean(vals < p25)) < 1e-9
@@ -137,7 +138,8 @@ def test_value_mix_pre_post_bruteforce(spark):
     def share(a, b, t):
         a, b = dt.date.fromisoformat(a), dt.date.fromisoformat(b)
         rs = [r for r in rows if a <= r.call_date <= b]
-        return round(100.0 * sum(1 for r in rs if r.top_recommended_plan_type == t) / len(rs) + 1e-12, 1)
+        hits = sum(1 for r in rs if r.top_recommended_plan_type == t)
+        return round(100.0 * hits / len(rs) + 1e-12, 1)
     for t in ("Fixed", "Tiered", "Bundled"):
         assert out[t].pre_share == share(*pre, t) and out[t].post_share == share(*post, t)
     assert None not in out

@@ -48,7 +48,8 @@ def test_whole_word_and_labels(spark):
 
 # Made-up ranking payloads for the test, including broken ones.
 GOOD = {"data": [{
-    "product_category_1": {"product_category": "Fixed 12", "product_1": {"product_name": "Alpha Plan 12"},
+    "product_category_1": {"product_category": "Fixed 12",
+                           "product_1": {"product_name": "Alpha Plan 12"},
                            "product_2": {"product_name": "Beta"}},
     "product_category_2": {"product_category": None, "product_1": {"product_name": "Gamma"}},
     "product_category_3": {"product_category": "bundle", "product_1": {"product_name": ""}},
@@ -83,7 +84,8 @@ def test_payload_problems(spark):
 
 
 def test_recommendations_and_scores(spark):
-    latest = spark.createDataFrame([(k, v) for k, v in PAYLOADS.items()], "call_id long, payload string")
+    latest = spark.createDataFrame([(k, v) for k, v in PAYLOADS.items()],
+                                   "call_id long, payload string")
     rows = {r["call_id"]: r for r in K.parsed_rankings(latest).collect()}
     good = rows[1]
     assert good["recommended_in_order"] == ["Alpha Plan 12", "Beta", "Gamma"]
