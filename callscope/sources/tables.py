@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callscope.sources.schemas import RAW_SCHEMAS, REQUIRED_COLUMNS
+from callscope.sources.schemas import COLUMN_CANDIDATES, RAW_SCHEMAS, REQUIRED_COLUMNS
 
 
 class MissingColumnsError(ValueError):
@@ -45,9 +45,16 @@ def resolve_column(df: DataFrame, candidates, required: bool = True):
 def conform(df: DataFrame, name: str) -> DataFrame:
     """Check required columns of raw table ``name`` and cast to the declared types.
 
-    Declared optional columns that are absent become typed nulls.
+    A declared column delivered under another known name (see
+    COLUMN_CANDIDATES) is read under the declared name; declared optional
+    columns that are absent become typed nulls.
     """
     schema = RAW_SCHEMAS[name]
+    for declared, others in COLUMN_CANDIDATES.get(name, {}).items():
+        if declared not in df.columns:
+            found = resolve_column(df, others, required=False)
+            if found is not None:
+                df = df.withColumnRenamed(found, declared)
     require_columns(df, REQUIRED_COLUMNS[name], name)
     cols = []
     for f in schema.fields:

@@ -210,3 +210,12 @@ def test_pitch_reports_bruteforce(spark):
         want = 100.0 * sum(1 for r in group if (r.order_count or 0) > 0) / len(group)
         assert abs(by_count[c].overall_cr - want) < 1e-9
     assert abs(sum(r.share_pct for r in by_count.values()) - 100.0) < 1e-9
+
+
+def test_presentation_orders(spark):
+    from callscope.operators.ordering import TIER_ORDER, in_fixed_order, other_last
+    df = spark.createDataFrame([("Other",), ("Beta",), ("Alpha",)], "g string")
+    assert [r.g for r in other_last(df, "g").collect()] == ["Alpha", "Beta", "Other"]
+    t = spark.createDataFrame([("Bronze",), ("Diamond",), ("Zinc",), ("Gold",)], "t string")
+    assert [r.t for r in in_fixed_order(t, "t", TIER_ORDER).collect()] == \
+        ["Diamond", "Gold", "Bronze", "Zinc"]

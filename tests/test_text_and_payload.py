@@ -107,3 +107,26 @@ def test_recommendations_and_scores(spark):
         assert r["raw_prob_fixed"] is None and r["expected_points_gap_1_2"] is None, k
     # A category given as plain text is ignored; the maps still count.
     assert rows[12]["recommended_in_order"] == [] and rows[12]["expected_points_low"] == 3.0
+
+
+def test_display_labels_and_list_text(spark):
+    from callscope.functions.display import (money_label, parse_list_text, pct_label,
+                                             plan_types_from_text)
+    df = spark.createDataFrame([(12.345, 1234.5), (None, None)], "p double, m double")
+    assert [tuple(r) for r in df.select(pct_label("p"), money_label("m")).collect()] == \
+        [("12.3%", "$1,234.50"), ("—", "—")]
+    texts = ["['Alpha 12', 'Beta, Plus', None]", '["a", "b"]', "[x, nan, y]", "[]"]
+    assert _one(spark, parse_list_text, texts) == \
+        [["Alpha 12", "Beta, Plus"], ["a", "b"], ["x", "y"], []]
+    assert _one(spark, plan_types_from_text, ["['Fixed', 'Low', 'Tiered', 'Bundled']"]) == \
+        [["Fixed", "Tiered", "Bundled"]]
+
+
+def test_candidate_column_is_read_under_declared_name(spark):
+    from callscope.sources.tables import conform
+    df = spark.createDataFrame([(1, 2, "p", "k", "c")],
+                               "call_id long, pitch_order int, product_pitched string, "
+                               "canonical_key string, plan_category string")
+    df = df.withColumn("call_date", F.current_date())
+    out = conform(df, "pitch_events")
+    assert out.first().pitch_index == 2
