@@ -30,8 +30,27 @@ def _norm(v):
     return v
 
 
+def _sort_key(row):
+    # exact fields first, so rows pair up even when a float differs in its last digit
+    exact = tuple(v for v in row if not isinstance(v, float))
+    return repr(exact), repr(row)
+
+
 def rows_of(records, columns):
-    return sorted((tuple(_norm(r[c]) for c in columns) for r in records), key=repr)
+    return sorted((tuple(_norm(r[c]) for c in columns) for r in records), key=_sort_key)
+
+
+def _close(a, b):
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=2e-6)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def same(a, b):
+    """Row lists equal, floats compared with a small tolerance."""
+    return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
 
 
 def spark_rows(df, columns):

@@ -6,7 +6,7 @@ import pytest
 
 from callscope import jobs
 from callscope.plans.reference_sql import reference_names, reference_sql
-from tests.compare import diff, duck, duck_rows, spark_rows
+from tests.compare import diff, duck, duck_rows, same, spark_rows
 
 NAMES = reference_names()
 
@@ -21,4 +21,4 @@ def test_component_matches_sql(spark, name, folder):
     cols = df.columns
     got = spark_rows(df, cols)
     want = duck_rows(duck(tables), reference_sql(name), cols)
-    assert got == want, diff(got, want)
+    assert same(got, want), diff(got, want)

@@ -6,7 +6,7 @@ import pytest
 
 from callscope import jobs
 from callscope.plans.reference_sql import call_table_sql, report_body, report_names
-from tests.compare import diff, duck, duck_rows, spark_rows
+from tests.compare import diff, duck, duck_rows, same, spark_rows
 
 FOLDERS = ["sf0.01", "odd"]
 
@@ -39,7 +39,7 @@ def test_call_table_matches_sql(spark, folder):
     ct = jobs.call_table(spark, tables)
     got = spark_rows(ct, ct.columns)
     want = duck_rows(_con(tables), "SELECT * FROM call_level", ct.columns)
-    assert got == want, diff(got, want)
+    assert same(got, want), diff(got, want)
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
@@ -50,4 +50,4 @@ def test_report_matches_sql(spark, name, folder):
     df = fn(spark, tables)
     got = spark_rows(df, df.columns)
     want = duck_rows(_con(tables), report_body(name), df.columns)
-    assert got == want, diff(got, want)
+    assert same(got, want), diff(got, want)
