@@ -143,3 +143,29 @@ def test_missing_required_columns_are_listed(spark, sf0001):
     df = spark.read.parquet(os.path.join(sf0001, "plan_orders.parquet")).drop("gcv_v2", "call_id")
     with pytest.raises(MissingColumnsError, match=r"\['call_id', 'gcv_v2'\]"):
         conform(df, "plan_orders")
+
+
+@pytest.mark.parametrize("stream_job,batch_job", [
+    ("view_flags_stream", "view_flags"),
+    ("sales_stream_upsert", "call_points_gcv"),
+    ("rank_outputs_stream_latest", "rank_scores"),
+])
+def test_streams_equal_batch(spark, stream_job, batch_job):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    got = getattr(jobs, stream_job)(spark, tables)
+    want = getattr(jobs, batch_job)(spark, tables)
+    cols = want.columns
+    a, b = spark_rows(got.select(*cols), cols), spark_rows(want, cols)
+    assert a == b, diff(a, b)
+
+
+def test_report_export_round_trip(spark, sf0001):
+    card = jobs.agent_scorecard(spark, sf0001)
+    for sep in (",", "tab"):
+        out = tempfile.mkdtemp(prefix="report-") + "/card"
+        back = jobs.report_table_export(spark, sf0001, sep=sep, path=out)
+        files = [f for f in os.listdir(out) if f.startswith("part-")]
+        assert len(files) == 1
+        with open(os.path.join(out, files[0])) as fh:
+            assert fh.readline().rstrip("\n").split("," if sep == "," else "\t") == card.columns
+        assert spark_rows(back, card.columns) == spark_rows(card, card.columns)
