@@ -5,10 +5,10 @@ import os
 import pytest
 
 from callscope import jobs
-from callscope.plans.reference_sql import reference_names, reference_sql
+from callscope.plans.reference_sql import component_names, reference_sql
 from tests.compare import diff, duck, duck_rows, same, spark_rows
 
-NAMES = reference_names()
+NAMES = component_names()
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
