@@ -51,24 +51,26 @@ def agent_quartiles(calls: DataFrame) -> DataFrame:
     return agents.withColumn("performance_quartile", F.ntile(4).over(w))
 
 
-def assemble(pitch_lists: DataFrame, rankings: DataFrame, *, target_ids: DataFrame,
-             failed_ids: DataFrame, views: DataFrame, agents: DataFrame,
-             points_gcv: DataFrame, objections: DataFrame, plan_points: DataFrame,
-             attributes: DataFrame, sales: DataFrame,
-             p: BuildParams = BuildParams()) -> DataFrame:
+def assemble(pitch_lists: DataFrame, rankings: DataFrame, *, failed_ids: DataFrame,
+             views: DataFrame, agents: DataFrame, points_gcv: DataFrame,
+             objections: DataFrame, plan_points: DataFrame, attributes: DataFrame,
+             sales: DataFrame, p: BuildParams = BuildParams()) -> DataFrame:
     """Join the per-call components and derive the classification columns.
 
+    ``objections`` has one row per call with a qualifying front-end session
+    (window and target center), so it also gives in_frontend_target.
     Returns every call-table column except the agent quartile pair.
     """
     calls = pitch_lists.where(F.size("pitches_in_order") > 0).join(
         rankings.where(F.size("recommended_in_order") > 0), "call_id", "inner")
-    calls = K.flag_join(calls, target_ids, "in_frontend_target")
     calls = K.flag_join(calls, failed_ids, "failed_qualification")
+    target = objections.withColumn("in_frontend_target", F.lit(True))
     calls = (
-        calls.join(views, "call_id", "left")
+        calls.join(target, "call_id", "left")
+        .withColumn("in_frontend_target", F.coalesce("in_frontend_target", F.lit(False)))
+        .join(views, "call_id", "left")
         .join(agents, "call_id", "left")
         .join(points_gcv, "call_id", "left")
-        .join(objections, "call_id", "left")
         .join(attributes, "call_id", "left")
         .join(sales, "call_id", "left")
         .join(plan_points, F.col("first_pitch_canonical") == F.col("plan_canonical_key"), "left")
@@ -124,7 +126,6 @@ def build_call_table(src: TableSource, p: BuildParams = BuildParams(),
                                bound_from=plan_master)
     base = assemble(
         pitch_lists, rankings,
-        target_ids=K.target_session_call_ids(src.read("frontend_sessions"), agent_calls, p),
         failed_ids=K.failed_qualification_ids(src.read("qualification_results"), p),
         views=K.view_flags(src.read("element_views"), p),
         agents=K.agent_call_attributes(src.read("agent_call_report"), agent_calls, p),

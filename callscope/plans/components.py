@@ -50,9 +50,14 @@ def _window(col: str | Column, p: BuildParams) -> Column:
     return in_range(col, p.start_date, p.end_date)
 
 
-def flag_join(calls: DataFrame, flagged_ids: DataFrame, name: str) -> DataFrame:
-    """Left-join a set of call ids as a boolean column (absent -> false)."""
-    marks = flagged_ids.select("call_id").distinct().withColumn(name, F.lit(True))
+def flag_join(calls: DataFrame, flagged_ids: DataFrame, name: str,
+              unique: bool = False) -> DataFrame:
+    """Left-join a set of call ids as a boolean column (absent -> false).
+
+    ``unique`` says the ids are already distinct, which saves an aggregation.
+    """
+    ids = flagged_ids.select("call_id")
+    marks = (ids if unique else ids.distinct()).withColumn(name, F.lit(True))
     return calls.join(marks, "call_id", "left").withColumn(
         name, F.coalesce(F.col(name), F.lit(False))
     )
@@ -97,6 +102,8 @@ def target_call_flags(pitch_events: DataFrame, frontend_sessions: DataFrame,
 
 def latest_objection(frontend_sessions: DataFrame, agent_calls: DataFrame,
                      p: BuildParams = BuildParams()) -> DataFrame:
+    # Its calls are exactly the target-session calls (same qualifying sessions),
+    # so the call-table build takes in_frontend_target from it as well.
     """Objection reason of the latest qualifying session per target call.
 
     The maximum of (session start, reason) keeps the reason of the latest

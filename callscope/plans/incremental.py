@@ -86,7 +86,6 @@ def rebuild_calls(src: TableSource, ids: DataFrame, p: BuildParams) -> DataFrame
                                bound_from=plan_master)
     return assemble(
         pitch_lists, rankings,
-        target_ids=K.target_session_call_ids(raw["frontend_sessions"], agent_calls, p),
         failed_ids=K.failed_qualification_ids(raw["qualification_results"], p),
         views=K.view_flags(raw["element_views"], p),
         agents=K.agent_call_attributes(raw["agent_call_report"], agent_calls, p),

@@ -81,6 +81,7 @@ class TableSource:
         self.root = root
         self.names = dict(names or {})
         self.fmt = fmt
+        self._conformed: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
         return os.path.join(self.root, f"{name}.{self.fmt}")
@@ -92,8 +93,10 @@ class TableSource:
         return self.spark.read.format(self.fmt).load(self.path(name))
 
     def read(self, name: str) -> DataFrame:
-        """The table conformed to its declared schema."""
-        return conform(self.raw(name), name)
+        """The table conformed to its declared schema (resolved once per source)."""
+        if name not in self._conformed:
+            self._conformed[name] = conform(self.raw(name), name)
+        return self._conformed[name]
 
     def __repr__(self) -> str:
         return f"TableSource(root={self.root!r})"
