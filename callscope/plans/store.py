@@ -21,8 +21,13 @@ def write_call_table(df: DataFrame, path: str, replace_dates_only: bool = True)
     With ``replace_dates_only`` only the date partitions present in ``df``
     are replaced (dynamic partition overwrite); otherwise ``path`` is
     written as a whole and marked complete with Spark's success marker.
+
+    Rows are rebalanced by date first: adaptive execution groups each date
+    into few files of a sensible size and splits a date that holds an
+    outsized share of calls across several tasks.
     """
-    writer = df.select(*CALL_TABLE_COLUMNS).write.mode("overwrite")
+    rows = df.select(*CALL_TABLE_COLUMNS).hint("rebalance", "call_date")
+    writer = rows.write.mode("overwrite")
     if replace_dates_only:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.partitionBy("call_date").parquet(path)
