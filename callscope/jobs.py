@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,7 @@ from callscope.session import checkpoint_dir
 from callscope.sources.tables import TableSource
 
 _BUILT: dict[tuple, str] = {}
+_BUILD_LOCK = threading.Lock()
 
 
 def workspace(spark: SparkSession, *parts: str) -> str:
@@ -47,12 +49,13 @@ def source(spark: SparkSession, tables_dir: str) -> TableSource:
 def call_table(spark: SparkSession, tables_dir: str, p: BuildParams = BuildParams()) -> DataFrame:
     """The stored call table for these raw tables; built and written on first use."""
     key = (spark.sparkContext.applicationId, os.path.abspath(tables_dir), p)
-    path = _BUILT.get(key)
-    if path is None:
-        digest = hashlib.sha1(repr(key).encode()).hexdigest()[:16]
-        path = workspace(spark, "call_level", digest)
-        build_and_write(spark, tables_dir, path, p)
-        _BUILT[key] = path
+    with _BUILD_LOCK:
+        path = _BUILT.get(key)
+        if path is None:
+            digest = hashlib.sha1(repr(key).encode()).hexdigest()[:16]
+            path = workspace(spark, "call_level", digest)
+            build_and_write(spark, tables_dir, path, p)
+            _BUILT[key] = path
     return publish(read_call_table(spark, path))
 
 
