@@ -53,6 +53,7 @@ def test_missing_shards_fail_clearly(spark):
 
 def test_checks_pass_and_catch_violations(spark, call_table):
     assert {r.violations for r in assert_call_table(call_table).collect()} == {0}
+    # deliberately corrupted copy of the call table, made up for the test
     broken = call_table.unionByName(call_table.limit(2)).withColumn(
         "classification_bucket",
         F.when(F.col("call_id") == F.lit(call_table.first().call_id), F.lit("Other"))
@@ -111,6 +112,7 @@ def test_stream_restart_equals_batch(spark, sf0001):
 
 
 def test_upsert_replay_is_harmless(spark):
+    # made-up keyed rows for the test
     path = tempfile.mkdtemp(prefix="upsert-") + "/t"
     sink = KeyedUpsert(path, "call_id", buckets=4)
     b1 = spark.createDataFrame([(1, 1.0), (2, 2.0), (3, 3.0)], "call_id long, v double")

@@ -15,6 +15,7 @@ D0 = dt.date(2026, 3, 2)
 
 
 def _calls(spark, n=300, seed=7):
+    """Made-up call rows for the test (random, with nulls and repeated values)."""
     rnd = random.Random(seed)
     rows = []
     for i in range(n):
