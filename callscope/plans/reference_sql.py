@@ -40,7 +40,27 @@ def report_body(name: str) -> str:
     return _folder("callscope.operators", "sql").joinpath(f"{name}.sql").read_text()
 
 
+# Streaming jobs whose final state equals a batch component.
+STREAM_EQUIVALENTS = {
+    "view_flags_stream": "view_flags",
+    "pitch_lists_stream": "call_pitch_lists",
+    "sales_stream_upsert": "call_points_gcv",
+}
+
+
+def rank_stream_sql() -> str:
+    """Final state of the ranking stream: recommendations and scores per call."""
+    recs = reference_sql("call_recommendations")
+    scores = reference_sql("rank_scores")
+    return (f"SELECT r.*, s.* EXCLUDE (call_id)\nFROM (\n{recs}\n) AS r\n"
+            f"JOIN (\n{scores}\n) AS s ON r.call_id = s.call_id")
+
+
 def reference_sql(name: str) -> str:
+    if name in STREAM_EQUIVALENTS:
+        return reference_sql(STREAM_EQUIVALENTS[name])
+    if name == "rank_outputs_stream_latest":
+        return rank_stream_sql()
     if name in component_names():
         return _folder("callscope.plans", "sql").joinpath(f"{name}.sql").read_text()
     return (f"WITH call_level AS (\n{call_table_sql()}\n)\n"
@@ -48,4 +68,5 @@ def reference_sql(name: str) -> str:
 
 
 def reference_names() -> list[str]:
-    return sorted(set(component_names()) | set(report_names()))
+    return sorted(set(component_names()) | set(report_names()) | set(STREAM_EQUIVALENTS)
+                  | {"rank_outputs_stream_latest"})

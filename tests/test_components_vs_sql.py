@@ -22,3 +22,13 @@ def test_component_matches_sql(spark, name, folder):
     got = spark_rows(df, cols)
     want = duck_rows(duck(tables), reference_sql(name), cols)
     assert same(got, want), diff(got, want)
+
+
+@pytest.mark.parametrize("name", ["view_flags_stream", "sales_stream_upsert",
+                                  "rank_outputs_stream_latest"])
+def test_stream_final_state_matches_sql(spark, name):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    df = getattr(jobs, name)(spark, tables)
+    got = spark_rows(df, df.columns)
+    want = duck_rows(duck(tables), reference_sql(name), df.columns)
+    assert same(got, want), diff(got, want)
