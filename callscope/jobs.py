@@ -604,3 +604,10 @@ def objection_reason_mix(spark, tables_dir, grain: str = "week", date_from=None,
     """Objection reason shares among non-converting target calls per period."""
     from callscope.operators.pitching import objection_reason_mix as report
     return report(call_table(spark, tables_dir), grain, date_from, date_to)
+
+
+def sale_type_by_marketing_bucket(spark, tables_dir, grain: str = "week", date_from=None,
+                                  date_to=None) -> DataFrame:
+    """Sold-tier shares per marketing bucket and period."""
+    from callscope.operators.pitching import sale_type_by_marketing_bucket as report
+    return report(call_table(spark, tables_dir), grain, date_from, date_to)

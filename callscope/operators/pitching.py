@@ -93,3 +93,18 @@ def objection_reason_mix(df: DataFrame, grain: str = "week", date_from=None,
                           reason.alias("reason")).agg(F.count(F.lit(1)).alias("n"))
     total = F.sum("n").over(Window.partitionBy("period_start"))
     return counts.withColumn("pct", F.col("n") * F.lit(100.0) / total)
+
+
+def sale_type_by_marketing_bucket(df: DataFrame, grain: str = "week", date_from=None,
+                                  date_to=None) -> DataFrame:
+    """Share of sold tiers per marketing bucket and period (selling calls with a tier).
+
+    Shows which traffic sources buy the recommended plan.
+    """
+    from callscope.functions.dates import period_start
+    rows = df.where(in_range("call_date", date_from, date_to) & sold()
+                    & F.col("sale_type").isNotNull() & F.col("marketing_bucket").isNotNull())
+    counts = rows.groupBy(period_start("call_date", grain).alias("period_start"),
+                          "marketing_bucket", "sale_type").agg(F.count(F.lit(1)).alias("n"))
+    total = F.sum("n").over(Window.partitionBy("period_start", "marketing_bucket"))
+    return counts.withColumn("pct", F.col("n") * F.lit(100.0) / total)
