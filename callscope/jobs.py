@@ -611,3 +611,9 @@ def sale_type_by_marketing_bucket(spark, tables_dir, grain: str = "week", date_f
     """Sold-tier shares per marketing bucket and period."""
     from callscope.operators.pitching import sale_type_by_marketing_bucket as report
     return report(call_table(spark, tables_dir), grain, date_from, date_to)
+
+
+def agent_adherence_trend(spark, tables_dir, date_from=None, date_to=None) -> DataFrame:
+    """Weekly adherence per agent against the agent's pooled four prior weeks."""
+    from callscope.operators.pitching import agent_adherence_trend as report
+    return report(call_table(spark, tables_dir), date_from, date_to)

@@ -108,3 +108,30 @@ def sale_type_by_marketing_bucket(df: DataFrame, grain: str = "week", date_from=
                           "marketing_bucket", "sale_type").agg(F.count(F.lit(1)).alias("n"))
     total = F.sum("n").over(Window.partitionBy("period_start", "marketing_bucket"))
     return counts.withColumn("pct", F.col("n") * F.lit(100.0) / total)
+
+
+def agent_adherence_trend(df: DataFrame, date_from=None, date_to=None) -> DataFrame:
+    """Weekly adherence per agent against the agent's own pooled four prior weeks.
+
+    The baseline pools the calls of the 28 days before the week (weeks with
+    no calls simply add nothing). The window runs over one row per agent and
+    week, so an agent with a very large share of calls costs no more than
+    any other.
+    """
+    from callscope.functions.dates import week_start
+    rows = df.where(in_range("call_date", date_from, date_to) & F.col("agent_name").isNotNull())
+    weekly = rows.groupBy("agent_name", week_start("call_date").alias("week_start")).agg(
+        F.count(F.lit(1)).alias("calls"), F.sum("adhered_call").alias("_adhered"))
+    day = F.datediff("week_start", F.lit("1970-01-01").cast("date"))
+    w = Window.partitionBy("agent_name").orderBy(day).rangeBetween(-28, -1)
+    out = weekly.select(
+        "agent_name", "week_start", "calls",
+        (F.col("_adhered") * 100.0 / F.col("calls")).alias("adherence_pct"),
+        F.coalesce(F.sum("calls").over(w), F.lit(0)).cast("bigint").alias("baseline_calls"),
+        F.sum("_adhered").over(w).alias("_base_adhered"))
+    return out.select(
+        "agent_name", "week_start", "calls", "adherence_pct", "baseline_calls",
+        F.when(F.col("baseline_calls") > 0,
+               F.col("_base_adhered") * 100.0 / F.col("baseline_calls"))
+        .alias("baseline_adherence_pct"),
+    ).withColumn("delta_pp", F.col("adherence_pct") - F.col("baseline_adherence_pct"))
