@@ -1,8 +1,10 @@
-"""Pitch-sequence reports: how many pitches a call took and where a
-recommendation was first pitched.
+"""Further call reports: pitch sequences, agent tiers and trends, objection
+reasons of lost calls, and sold tiers by traffic source.
 
-Both work on the call table's ordered lists with array functions, so they
-are per-row expressions plus one small aggregation.
+The pitch-sequence reports work on the call table's ordered lists with
+array functions (per-row expressions plus one small aggregation); the
+others are one aggregation each, with shares taken over the small
+aggregated result.
 """
 
 from __future__ import annotations
