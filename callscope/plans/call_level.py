@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from callscope.functions import classify as C
 from callscope.params import BuildParams
 from callscope.plans import components as K
+from callscope.session import checkpoint_dir
 from callscope.sources.schemas import CALL_TABLE_COLUMNS, CALL_TABLE_SCHEMA
 from callscope.sources.tables import TableSource
 
@@ -137,5 +138,6 @@ def build_call_table(src: TableSource, p: BuildParams = BuildParams(),
         p=p,
     )
     if materialize:
+        checkpoint_dir(src.spark)
         base = base.checkpoint(eager=True)
     return add_agent_quartiles(base, check_size=materialize)

@@ -33,6 +33,7 @@ from callscope.params import BuildParams
 from callscope.plans import components as K
 from callscope.plans.call_level import add_agent_quartiles, assemble, bounded_broadcast
 from callscope.plans.store import read_call_table, write_call_table
+from callscope.session import checkpoint_dir
 from callscope.sources.tables import TableSource
 
 # Per raw table: (call id column, date / timestamp columns that place a row in a run).
@@ -147,6 +148,7 @@ def merge_run(spark: SparkSession, src: TableSource, path: str, lo=None, hi=None
     if lo is None or hi is None:
         day = as_date(run_date) if run_date is not None else _dt.date.today()
         lo = hi = day - _dt.timedelta(days=1)
+    checkpoint_dir(spark)
     ids = touched_calls(src, lo, hi).checkpoint(eager=True)
     fresh = rebuild_calls(src, ids, p)
     stored = read_current(spark, path)

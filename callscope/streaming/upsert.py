@@ -21,6 +21,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from callscope.session import checkpoint_dir
+
 BUCKET = "_bucket"
 
 
@@ -67,6 +69,7 @@ class KeyedUpsert:
         if current is not None:
             kept = current.join(rows.select(self.key), self.key, "left_anti")
             merged = kept.unionByName(rows.select(*current.columns))
+        checkpoint_dir(spark)
         merged = merged.checkpoint(eager=True)
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BUCKET).parquet(self.path))
