@@ -88,17 +88,6 @@ def payload_problem(payload) -> Column:
     )
 
 
-def parse_entry(payload) -> Column:
-    """The first entry of ``data`` parsed into ENTRY_SCHEMA; null when there is none.
-
-    Prefer ``with_entry``, which computes the parsing steps once per row.
-    """
-    p = _c(payload)
-    first = F.get(data_items(p), 0)
-    ok = is_json_value(p) & _starts_object(first)
-    return F.when(ok, F.from_json(first, ENTRY_SCHEMA, JSON_OPTIONS))
-
-
 def with_entry(df, payload: str = "payload", name: str = "_entry"):
     """``df`` plus the parsed first entry of its payload column.
 

@@ -220,3 +220,22 @@ def test_presentation_orders(spark):
     t = spark.createDataFrame([("Bronze",), ("Diamond",), ("Zinc",), ("Gold",)], "t string")
     assert [r.t for r in in_fixed_order(t, "t", TIER_ORDER).collect()] == \
         ["Diamond", "Gold", "Bronze", "Zinc"]
+
+
+def test_sort_helpers(spark):
+    from callscope.functions.display import number_label
+    from callscope.operators.ordering import by_post_share, chronological
+    from callscope.operators.scorecard import sort_scorecard
+    card = spark.createDataFrame([("b", 2, None), ("a", 2, 1.0), ("c", 5, 3.0)],
+                                 "agent_name string, calls long, gcv_per_call double")
+    assert [r.agent_name for r in sort_scorecard(card, "calls").collect()] == ["c", "a", "b"]
+    assert [r.agent_name for r in sort_scorecard(card, "gcv_per_call", ascending=True)
+            .collect()] == ["a", "c", "b"]
+    shares = spark.createDataFrame([("x", 10.0), ("y", 30.0), ("z", 10.0)],
+                                   "v string, post_share double")
+    assert [r.v for r in by_post_share(shares, "v").collect()] == ["y", "x", "z"]
+    periods = spark.createDataFrame([(D0 + dt.timedelta(days=2),), (D0,)], "period_start date")
+    assert [r.period_start for r in chronological(periods).collect()] == \
+        [D0, D0 + dt.timedelta(days=2)]
+    labels = spark.createDataFrame([(1.005,), (None,)], "x double").select(number_label("x"))
+    assert [r[0] for r in labels.collect()][1] == "—"
