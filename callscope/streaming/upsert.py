@@ -69,7 +69,8 @@ class KeyedUpsert:
         if current is not None:
             kept = current.join(rows.select(self.key), self.key, "left_anti")
             merged = kept.unionByName(rows.select(*current.columns))
-        checkpoint_dir(spark)
-        merged = merged.checkpoint(eager=True)
+            # the write below replaces the buckets this plan reads
+            checkpoint_dir(spark)
+            merged = merged.checkpoint(eager=True)
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BUCKET).parquet(self.path))
