@@ -67,3 +67,13 @@ def period_start(x, grain: str = "day") -> Column:
 def week_ending_monday(x) -> Column:
     """The Monday that ends the Tuesday-to-Monday week holding the date."""
     return F.next_day(F.date_sub(F.to_date(_c(x)), 1), "Mon")
+
+
+def period_label(x, grain: str = "day") -> Column:
+    """Display label of a period start: 'Mar 02' for days and weeks, 'Mar 2026' for months.
+
+    Labels are for display only; reports sort and pivot on the period start
+    itself, so labels of different years never collide.
+    """
+    pattern = "MMM yyyy" if grain == "month" else "MMM dd"
+    return F.date_format(F.to_date(_c(x)), pattern)

@@ -239,3 +239,17 @@ def test_sort_helpers(spark):
         [D0, D0 + dt.timedelta(days=2)]
     labels = spark.createDataFrame([(1.005,), (None,)], "x double").select(number_label("x"))
     assert [r[0] for r in labels.collect()][1] == "—"
+
+
+def test_period_starts_and_labels(spark):
+    from callscope.functions.dates import period_label, period_start, week_ending_monday
+    df = spark.createDataFrame([(dt.date(2026, 3, 1),), (dt.date(2026, 3, 2),),
+                                (dt.date(2026, 3, 3),)], "d date")
+    got = df.select(period_start("d", "week").alias("w"), period_start("d", "month").alias("m"),
+                    week_ending_monday("d").alias("e"), period_label("d", "week").alias("lw"),
+                    period_label("d", "month").alias("lm")).collect()
+    assert [r.w for r in got] == [dt.date(2026, 2, 23), dt.date(2026, 3, 2), dt.date(2026, 3, 2)]
+    assert {r.m for r in got} == {dt.date(2026, 3, 1)}
+    assert [r.e for r in got] == [dt.date(2026, 3, 2), dt.date(2026, 3, 2), dt.date(2026, 3, 9)]
+    assert [r.lw for r in got] == ["Mar 01", "Mar 02", "Mar 03"]
+    assert {r.lm for r in got} == {"Mar 2026"}
