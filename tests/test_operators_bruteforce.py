@@ -253,3 +253,11 @@ def test_period_starts_and_labels(spark):
     assert [r.e for r in got] == [dt.date(2026, 3, 2), dt.date(2026, 3, 2), dt.date(2026, 3, 9)]
     assert [r.lw for r in got] == ["Mar 01", "Mar 02", "Mar 03"]
     assert {r.lm for r in got} == {"Mar 2026"}
+
+
+def test_value_counts_of(spark):
+    from callscope.operators.profile import value_counts_of
+    df = spark.createDataFrame([("a",), ("b",), ("b",), (None,), (None,), ("c",)], "v string")
+    assert [tuple(r) for r in value_counts_of(df, "v").collect()] == [("b", 2), ("a", 1), ("c", 1)]
+    assert [tuple(r) for r in value_counts_of(df, "v", dropna=False).collect()] == \
+        [("b", 2), (None, 2), ("a", 1), ("c", 1)]
