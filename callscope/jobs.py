@@ -617,3 +617,10 @@ def agent_adherence_trend(spark, tables_dir, date_from=None, date_to=None) -> Da
     """Weekly adherence per agent against the agent's pooled four prior weeks."""
     from callscope.operators.pitching import agent_adherence_trend as report
     return report(call_table(spark, tables_dir), date_from, date_to)
+
+
+def center_sale_tier_trend(spark, tables_dir, tier: str = "Diamond", date_from=None,
+                           date_to=None) -> DataFrame:
+    """Weekly share of a sold tier per center against the center's pooled four prior weeks."""
+    from callscope.operators.pitching import center_sale_tier_trend as report
+    return report(call_table(spark, tables_dir), tier, date_from, date_to)

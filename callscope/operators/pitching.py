@@ -137,3 +137,30 @@ def agent_adherence_trend(df: DataFrame, date_from=None, date_to=None) -> DataFr
                F.col("_base_adhered") * 100.0 / F.col("baseline_calls"))
         .alias("baseline_adherence_pct"),
     ).withColumn("delta_pp", F.col("adherence_pct") - F.col("baseline_adherence_pct"))
+
+
+def center_sale_tier_trend(df: DataFrame, tier: str = "Diamond", date_from=None,
+                           date_to=None) -> DataFrame:
+    """Weekly share of one sold tier per contact center against the center's
+    pooled four prior weeks (selling calls with a tier).
+
+    Like the agent trend, the window runs over one row per center and week.
+    """
+    from callscope.functions.dates import week_start
+    rows = df.where(in_range("call_date", date_from, date_to) & sold()
+                    & F.col("sale_type").isNotNull() & F.col("center_location").isNotNull())
+    weekly = rows.groupBy("center_location", week_start("call_date").alias("week_start")).agg(
+        F.count(F.lit(1)).alias("sales"),
+        F.count(F.when(F.col("sale_type") == F.lit(tier), 1)).alias("_hits"))
+    day = F.datediff("week_start", F.lit("1970-01-01").cast("date"))
+    w = Window.partitionBy("center_location").orderBy(day).rangeBetween(-28, -1)
+    out = weekly.select(
+        "center_location", "week_start", "sales",
+        (F.col("_hits") * 100.0 / F.col("sales")).alias("tier_pct"),
+        F.coalesce(F.sum("sales").over(w), F.lit(0)).cast("bigint").alias("baseline_sales"),
+        F.sum("_hits").over(w).alias("_base_hits"))
+    return out.select(
+        "center_location", "week_start", "sales", "tier_pct", "baseline_sales",
+        F.when(F.col("baseline_sales") > 0, F.col("_base_hits") * 100.0 / F.col("baseline_sales"))
+        .alias("baseline_tier_pct"),
+    ).withColumn("delta_pp", F.col("tier_pct") - F.col("baseline_tier_pct"))
