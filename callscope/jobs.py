@@ -624,3 +624,9 @@ def center_sale_tier_trend(spark, tables_dir, tier: str = "Diamond", date_from=N
     """Weekly share of a sold tier per center against the center's pooled four prior weeks."""
     from callscope.operators.pitching import center_sale_tier_trend as report
     return report(call_table(spark, tables_dir), tier, date_from, date_to)
+
+
+def recommendation_coverage(spark, tables_dir, p: BuildParams = BuildParams()) -> DataFrame:
+    """Pitched calls per day and model version, with the share that got usable rankings."""
+    from callscope.plans.quality import recommendation_coverage as report
+    return report(call_pitch_lists(spark, tables_dir, p), latest_rank_output(spark, tables_dir, p))

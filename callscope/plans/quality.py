@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from callscope.functions.classify import BUCKETS, TIERS
@@ -86,3 +86,30 @@ def assert_call_table(df: DataFrame, p: BuildParams = BuildParams()) -> DataFram
     if bad:
         raise CallTableCheckError(f"call table checks failed: {bad}")
     return result
+
+
+def recommendation_coverage(pitch_lists: DataFrame, latest: DataFrame) -> DataFrame:
+    """Per pitch day and model version: pitched calls, calls with a usable
+    ranking (at least one recommended product), and their share of the day.
+
+    Calls without a ranking, or whose payload names no version, count under
+    '(none)'. Watches the model feed: a version that stops producing usable
+    rankings shows up as a falling usable share.
+    """
+    from callscope.functions.payload import is_json_value
+    from callscope.plans.components import call_recommendations
+
+    recs = call_recommendations(latest).select(
+        "call_id", (F.size("recommended_in_order") > 0).alias("_usable"))
+    versions = latest.select(
+        "call_id",
+        F.when(is_json_value("payload"), F.get_json_object("payload", "$.model_version"))
+        .alias("_version"))
+    calls = pitch_lists.select("call_id", "call_date").join(recs, "call_id", "left") \
+        .join(versions, "call_id", "left")
+    counts = calls.groupBy(
+        "call_date", F.coalesce("_version", F.lit("(none)")).alias("model_version")).agg(
+        F.count(F.lit(1)).alias("calls"),
+        F.count(F.when(F.coalesce("_usable", F.lit(False)), 1)).alias("usable_calls"))
+    day = F.sum("calls").over(Window.partitionBy("call_date"))
+    return counts.withColumn("pct_of_day", F.col("calls") * F.lit(100.0) / day)
