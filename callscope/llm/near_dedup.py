@@ -23,6 +23,7 @@ from callscope.session import checkpoint_dir
 
 SHINGLE, SIMILARITY = 5, 0.8
 BANDS, ROWS = 12, 4
+REPRESENTATIVES = 16
 #: How much more a shingle of one document weighs than one of all documents.
 #: Kept small: the text of a large group of copies is common too, and must still outweigh their differences.
 IDF_SHARE = 0.1
@@ -147,6 +148,24 @@ def _links(pairs: DataFrame, vectors: DataFrame, similarity: float) -> DataFrame
     return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "va", "vb").mapInArrow(similar, "a long, b long")
 
 
+def _unlinked(members: DataFrame, found: DataFrame, few: bool) -> DataFrame:
+    """Pairs of each bucket's members outside its largest class with members of other classes.
+
+    few: only with up to REPRESENTATIVES members of the largest class, which
+    is enough for most of a large group of copies.
+    """
+    placed = members.select("bucket", "node").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    sizes = placed.groupBy("bucket", "component").count().groupBy("bucket")
+    largest = sizes.agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("classes")).where("classes > 1")
+    placed = placed.join(largest, "bucket").select("bucket", "node", "component", "largest")
+    outside = placed.where("component != largest").select("bucket", F.col("node").alias("other"), F.col("component").alias("other_component"))
+    if few:
+        part = F.pmod(F.xxhash64("node"), F.lit(REPRESENTATIVES))
+        placed = placed.where("component = largest").groupBy("bucket", "component", part.alias("part")).agg(F.min("node").alias("node"))
+    pairs = outside.join(placed, "bucket").where("component != other_component")
+    return pairs.select(F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b")).distinct()
+
+
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Group documents that are linked by weighted Jaccard similarities of at least `similarity` (0.8 or more).
 
@@ -158,8 +177,9 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, bloc
     rows one is kept. Other columns are ignored.
 
     Each candidate bucket compares all its members with one of them. Members
-    that this doesn't join to the bucket's largest class are then compared
-    with every member, so no link between classes is missed within a bucket.
+    that this doesn't join to the bucket's largest class are compared with a
+    few of that class, and those still outside with every member, so no link
+    between classes is missed within a bucket.
     """
     checkpoint_dir(docs.sparkSession)
     signed = _signed(docs, block_bytes).checkpoint()
@@ -170,14 +190,11 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, bloc
     edges = _links(members.where("node > head").select(F.col("node").alias("a"), F.col("head").alias("b")).distinct(), vectors, similarity).checkpoint()
     found = components(edges).checkpoint()
 
-    placed = members.where("size > 2").select("bucket", "node").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    largest = placed.groupBy("bucket", "component").count().groupBy("bucket").agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("classes")).where("classes > 1")
-    placed = placed.join(largest, "bucket").select("bucket", "node", "component", "largest")
-    outside = placed.where("component != largest").select("bucket", F.col("node").alias("other"), F.col("component").alias("other_component"))
-    rest = outside.join(placed, "bucket").where("component != other_component").select(F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b")).distinct()
-    more = _links(rest, vectors, similarity).checkpoint()
-    if not more.isEmpty():
-        found = components(edges.unionByName(more))
+    for few in (True, False):
+        more = _links(_unlinked(members.where("size > 2"), found, few), vectors, similarity).checkpoint()
+        if not more.isEmpty():
+            edges = edges.unionByName(more)
+            found = components(edges).checkpoint()
 
     rank = F.struct(F.coalesce("doc_id", F.lit(_NO_ID)).alias("id"), "node", "twin")
     rows = signed.select("doc_id", "row_key", "node", "twin").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
