@@ -13,7 +13,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callscope.llm.blocks import BLOCK_BYTES, QUESTIONS, answer, answers_of, ask, in_blocks
@@ -24,12 +24,16 @@ from callscope.session import checkpoint_dir
 SHINGLE, SIMILARITY = 5, 0.8
 BANDS, ROWS = 12, 4
 REPRESENTATIVES = 16
+#: Up to so many, the rounded document frequencies tell numbers of texts apart.
+FEW_COPIES = 8
+#: Classes of document frequency in which the weights of a text's shingles are summed.
+LEVELS = 8
 #: How much more a shingle of one document weighs than one of all documents.
 #: Kept small: the text of a large group of copies is common too, and must still outweigh their differences.
 IDF_SHARE = 0.1
 _SEEDS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64))
 _NO_ID = 2**63 - 1
-_SIGNED = "doc_id long, row_key long, node long, twin int, bands array<long>, vector binary"
+_SIGNED = "doc_id long, row_key long, node long, twin int, bands array<long>, vector binary, total double, levels array<double>, rarity double"
 
 
 def _tables() -> tuple[np.ndarray, np.ndarray]:
@@ -97,13 +101,16 @@ def _signed(docs: DataFrame, block_bytes: int) -> DataFrame:
     by_block = rows.groupBy("block")
 
     def ask_frequencies(table: pa.Table) -> pa.Table:
-        keys, texts = np.unique(_shingles(split_words(table["text"]))[1], return_counts=True)
+        words = split_words(table["text"])
+        keys, texts = np.unique(np.concatenate([_shingles(words)[1], _nodes(words).view(np.uint64)]), return_counts=True)
         return ask(table["block"][0].as_py(), count, keys, texts.astype(np.uint32), short=True)
 
-    def rarity(texts: np.ndarray, own: np.ndarray) -> np.ndarray:
+    def rarity(texts: np.ndarray, own: np.ndarray | None) -> np.ndarray:
         """255: in one text only; else from 254 down, with the logarithm of the document frequency."""
         return np.where(texts < 2, 255, np.clip(254 * (1 - np.log(texts) / log_all), 0, 254)).astype(np.uint8)
 
+    few_copies = int(rarity(np.array([FEW_COPIES]), None)[0])
+
     def sign(table: pa.Table, said: pa.Table) -> pa.Table:
         words = split_words(table["text"])
         size = len(words.first) - 1
@@ -115,12 +122,18 @@ def _signed(docs: DataFrame, block_bytes: int) -> DataFrame:
             if known[a] == known[b] and node[a] == node[b]:
                 twin[b] = twin[a] + 1
         bands, vectors = [None] * size, [None] * size
+        total = rarity = np.zeros(size)
+        levels = np.zeros((size, LEVELS))
         if len(said):
             text, keys, times = _shingles(words)
-            rare = answers_of(said, 0, "u1")[np.searchsorted(np.unique(keys), keys)]
+            asked, texts = np.unique(np.concatenate([keys, node.view(np.uint64)])), answers_of(said, 0, "u1")
+            rare, copies = texts[np.searchsorted(asked, keys)], texts[np.searchsorted(asked, node.view(np.uint64))][text]
+            # A shingle in as many texts as there are copies of this one is in no other.
+            other = (rare < 255) & ((rare != copies) | (copies < few_copies))
             weights = (times * (1 + IDF_SHARE * (rare / 255.0))).astype(np.float32)
-            shared = np.bincount(text, weights * (rare < 255), size) >= (SIMILARITY - 1e-4) * np.bincount(text, weights, size)
-            mine = (shared & full)[text]
+            total, rarity = np.bincount(text, weights, size), np.bincount(text, weights * rare, size)
+            levels = np.bincount(text * LEVELS + rare // (256 // LEVELS), weights * other, size * LEVELS).reshape(size, LEVELS)
+            mine = ((levels.sum(1) >= (SIMILARITY - 1e-4) * total) & full)[text]
             text, keys, weights = text[mine], keys[mine], weights[mine]
             starts = np.flatnonzero(np.diff(text, prepend=-1))
             found = signatures(keys, weights, starts).astype(np.int64) if len(text) else []
@@ -129,6 +142,7 @@ def _signed(docs: DataFrame, block_bytes: int) -> DataFrame:
         return pa.table({
             "doc_id": ids, "row_key": table["row_key"], "node": pa.array(node, pa.int64(), mask=~full), "twin": pa.array(twin),
             "bands": pa.array(bands, pa.list_(pa.int64())), "vector": pa.array(vectors, pa.binary()),
+            "total": total, "levels": pa.array([*levels], pa.list_(pa.float64())), "rarity": rarity / np.maximum(total, 1),
         })
 
     frequencies = answer(by_block.applyInArrow(ask_frequencies, QUESTIONS), "u4", rarity, short=True)
@@ -148,22 +162,32 @@ def _links(pairs: DataFrame, vectors: DataFrame, similarity: float) -> DataFrame
     return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "va", "vb").mapInArrow(similar, "a long, b long")
 
 
-def _unlinked(members: DataFrame, found: DataFrame, few: bool) -> DataFrame:
+def _possible(a: str, b: str, similarity: float) -> Column:
+    """Whether two texts could be similar enough, if their shingles of about the same frequency were the same."""
+    both = sum(F.least(F.get(f"{a}.levels", F.lit(k)), F.get(f"{b}.levels", F.lit(k))) for k in range(LEVELS))
+    return both >= (similarity - 1e-4) * (F.col(f"{a}.total") + F.col(f"{b}.total") - both)
+
+
+def _pairs(joined: DataFrame) -> DataFrame:
+    return joined.select(F.greatest("m.node", "o.node").alias("a"), F.least("m.node", "o.node").alias("b")).distinct()
+
+
+def _unlinked(members: DataFrame, found: DataFrame, few: bool, similarity: float) -> DataFrame:
     """Pairs of each bucket's members outside its largest class with members of other classes.
 
     few: only with up to REPRESENTATIVES members of the largest class, which
     is enough for most of a large group of copies.
     """
-    placed = members.select("bucket", "node").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    placed = members.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     sizes = placed.groupBy("bucket", "component").count().groupBy("bucket")
     largest = sizes.agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("classes")).where("classes > 1")
-    placed = placed.join(largest, "bucket").select("bucket", "node", "component", "largest")
-    outside = placed.where("component != largest").select("bucket", F.col("node").alias("other"), F.col("component").alias("other_component"))
+    placed = placed.join(largest, "bucket")
+    outside = placed.where("component != largest")
     if few:
-        part = F.pmod(F.xxhash64("node"), F.lit(REPRESENTATIVES))
-        placed = placed.where("component = largest").groupBy("bucket", "component", part.alias("part")).agg(F.min("node").alias("node"))
-    pairs = outside.join(placed, "bucket").where("component != other_component")
-    return pairs.select(F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b")).distinct()
+        part = F.pmod(F.xxhash64("node"), F.lit(REPRESENTATIVES)).alias("part")
+        first = F.min(F.struct("rarity", "node", "total", "levels")).alias("first")
+        placed = placed.where("component = largest").groupBy("bucket", "component", part).agg(first).select("bucket", "component", "first.*")
+    return _pairs(outside.alias("o").join(placed.alias("m"), (F.col("o.bucket") == F.col("m.bucket")) & (F.col("o.component") != F.col("m.component")) & _possible("o", "m", similarity)))
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -176,22 +200,25 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, bloc
     texts are alone in their class. Rows without doc_id rank last; of repeated
     rows one is kept. Other columns are ignored.
 
-    Each candidate bucket compares all its members with one of them. Members
+    Each candidate bucket compares all its members with the most typical one. Members
     that this doesn't join to the bucket's largest class are compared with a
     few of that class, and those still outside with every member, so no link
     between classes is missed within a bucket.
     """
     checkpoint_dir(docs.sparkSession)
     signed = _signed(docs, block_bytes).checkpoint()
-    vectors = signed.where("vector is not null").select("node", "vector", "bands").dropDuplicates(["node"])
-    members = vectors.select("node", F.posexplode("bands").alias("band", "hash")).select(F.xxhash64("band", "hash").alias("bucket"), "node")
-    heads = members.groupBy("bucket").agg(F.min("node").alias("head"), F.count("*").alias("size")).where("size > 1")
+    vectors = signed.where("vector is not null").select("node", "vector", "bands", "total", "levels", "rarity").dropDuplicates(["node"])
+    facts = ["node", "total", "levels", "rarity"]
+    members = vectors.select(*facts, F.posexplode("bands").alias("band", "hash")).select(F.xxhash64("band", "hash").alias("bucket"), *facts)
+    # The member whose shingles are the most common stands nearest to the text that a group was copied from.
+    heads = members.groupBy("bucket").agg(F.min(F.struct("rarity", "node", "total", "levels")).alias("head"), F.count("*").alias("size")).where("size > 1")
     members = members.join(heads, "bucket").checkpoint()
-    edges = _links(members.where("node > head").select(F.col("node").alias("a"), F.col("head").alias("b")).distinct(), vectors, similarity).checkpoint()
+    pairs = _pairs(members.alias("m").withColumn("o", F.col("head")).where(F.col("m.node") != F.col("o.node")).where(_possible("m", "o", similarity)))
+    edges = _links(pairs, vectors, similarity).checkpoint()
     found = components(edges).checkpoint()
 
     for few in (True, False):
-        more = _links(_unlinked(members.where("size > 2"), found, few), vectors, similarity).checkpoint()
+        more = _links(_unlinked(members.where("size > 2").select("bucket", *facts), found, few, similarity), vectors, similarity).checkpoint()
         if not more.isEmpty():
             edges = edges.unionByName(more)
             found = components(edges).checkpoint()
