@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from callscope.functions.text import plan_type_key, standard_plan_type, to_number
 
 # Strict JSON: no single-quoted strings (the parser allows them by default).
-JSON_OPTIONS = {"allowSingleQuotes": "false", "mode": "PERMISSIVE"}
+JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
 
 _NAME = T.StructType([T.StructField("product_name", T.StringType())])
 CATEGORY_SCHEMA = T.StructType([
@@ -55,10 +55,13 @@ def is_json_value(payload) -> Column:
     """True when the text is exactly one complete JSON value (any kind).
 
     Wrapping the text in brackets and parsing it as an array rejects trailing
-    text after the first value and empty input.
+    text after the first value and empty input, unless the text closes the
+    array itself; as a member of an object, such text is malformed.
     """
     wrapped = F.from_json(F.concat(F.lit("["), _c(payload), F.lit("]")), _ANY_ARRAY, JSON_OPTIONS)
-    return F.coalesce(F.size(wrapped) == 1, F.lit(False))
+    member = F.from_json(F.concat(F.lit('{"v":'), _c(payload), F.lit("}")), "v string, _bad string",
+                         {**JSON_OPTIONS, "columnNameOfCorruptRecord": "_bad"})
+    return F.coalesce((F.size(wrapped) == 1) & member["_bad"].isNull(), F.lit(False))
 
 
 def _starts_object(text: Column) -> Column:
@@ -91,17 +94,16 @@ def payload_problem(payload) -> Column:
 def with_entry(df, payload: str = "payload", name: str = "_entry"):
     """``df`` plus the parsed first entry of its payload column.
 
-    The steps are separate projections, so each JSON parse runs once per
-    row: the optimizer does not merge projections when that would repeat
-    an expensive expression.
+    The parsed entry is the row of a generator: filters on what is derived
+    from it are not pushed below a generator, so each payload is parsed once.
     """
     staged = df.withColumns({
         "_valid": is_json_value(payload),
         "_first": F.get(data_items(payload), 0),
     })
     ok = F.col("_valid") & _starts_object(F.col("_first"))
-    return staged.withColumn(name, F.when(ok, F.from_json("_first", ENTRY_SCHEMA, JSON_OPTIONS))) \
-        .drop("_valid", "_first")
+    entry = F.when(ok, F.from_json("_first", ENTRY_SCHEMA, JSON_OPTIONS)).alias(name)
+    return staged.select(*df.columns, F.inline(F.array(F.struct(entry))))
 
 
 def recommendation_columns(entry) -> list[Column]:

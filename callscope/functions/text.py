@@ -104,5 +104,6 @@ def clean_label(x, max_len: int = 100) -> Column:
 
 
 def to_number(x) -> Column:
-    """Text read as a number after trimming outer spaces; empty or non-numeric gives null."""
-    return F.trim(_c(x)).try_cast("double")
+    """Text read as a decimal number after trimming outer spaces; all else, also nan and 12d, gives null."""
+    text = F.trim(_c(x).cast("string"))
+    return F.when(text.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"), text.try_cast("double"))

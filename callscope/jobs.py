@@ -9,7 +9,6 @@ partition pruning) instead of recomputing its lineage.
 
 from __future__ import annotations
 
-import hashlib
 import os
 import threading
 import uuid
@@ -46,16 +45,23 @@ def source(spark: SparkSession, tables_dir: str) -> TableSource:
     return TableSource(spark, tables_dir)
 
 
-def call_table(spark: SparkSession, tables_dir: str, p: BuildParams = BuildParams()) -> DataFrame:
-    """The stored call table for these raw tables; built and written on first use."""
+def call_table(spark: SparkSession, tables_dir: str, p: BuildParams = BuildParams(),
+               rebuild: bool = False, stored: str | None = None) -> DataFrame:
+    """The call table for these raw tables.
+
+    stored: folder of a table that an earlier build wrote, which is read as it
+        is. Otherwise the table is built into a fresh folder on first use in
+        this application, or again with rebuild.
+    """
+    if stored is not None:
+        return publish(read_call_table(spark, stored))
     key = (spark.sparkContext.applicationId, os.path.abspath(tables_dir), p)
     with _BUILD_LOCK:
-        path = _BUILT.get(key)
-        if path is None:
-            digest = hashlib.sha1(repr(key).encode()).hexdigest()[:16]
-            path = workspace(spark, "call_level", digest)
+        if rebuild or key not in _BUILT:
+            path = fresh_workspace(spark, "call_level")
             build_and_write(spark, tables_dir, path, p)
             _BUILT[key] = path
+        path = _BUILT[key]
     return publish(read_call_table(spark, path))
 
 
@@ -81,7 +87,7 @@ def _default_pre_post(ct: DataFrame, pre=None, post=None):
 
 def call_level_build(spark, tables_dir, p: BuildParams = BuildParams()) -> DataFrame:
     """Build, write and publish the 64-column call table; shows its headline columns."""
-    ct = call_table(spark, tables_dir, p)
+    ct = call_table(spark, tables_dir, p, rebuild=True)
     return ct.select("call_id", "call_date", "center_location", "agent_name", "order_count",
                      "performance_quartile", "points", "gcv", "first_pitch",
                      "top_recommended_plan_type", "classification_bucket", "sale_type",
@@ -490,13 +496,14 @@ def call_table_checks(spark, tables_dir, p: BuildParams = BuildParams()) -> Data
     return assert_call_table(call_table(spark, tables_dir, p), p)
 
 
-def report_table_export(spark, tables_dir, sep: str = ",", path: str | None = None) -> DataFrame:
-    """Export the agent scorecard as delimited text and return the file read back."""
+def report_table_export(spark, tables_dir, sep: str = ",", path: str | None = None,
+                        report: str = "agent_scorecard") -> DataFrame:
+    """Export a report of this module as delimited text and return the file read back."""
     from callscope.sources.export import export_report, read_report
-    card = agent_scorecard(spark, tables_dir)
+    table = globals()[report](spark, tables_dir)
     out = path or fresh_workspace(spark, "report_table_export")
-    export_report(card, out, sep)
-    return read_report(spark, out, card.schema, sep)
+    export_report(table, out, sep)
+    return read_report(spark, out, table.schema, sep)
 
 
 def call_level_csv_export(spark, tables_dir, folder: str | None = None,
@@ -526,19 +533,17 @@ def call_level_incremental_merge(spark, tables_dir, path: str | None = None,
                                  p: BuildParams = BuildParams()) -> DataFrame:
     """Maintain the stored call table with incremental runs covering the window.
 
-    Runs of ``step_days`` days cover the window (plus a margin for late
-    rows); the last run is repeated to show it is harmless.
+    Runs of ``step_days`` days cover the window (plus a margin for late rows).
     """
     import datetime as _dt
 
     from callscope.functions.dates import as_date
-    from callscope.plans.incremental import merge_run, read_current, run_range
+    from callscope.plans.incremental import read_current, run_range
     store = path or fresh_workspace(spark, "call_level_store")
     src = source(spark, tables_dir)
     start = as_date(p.start_date) - _dt.timedelta(days=7)
     end = as_date(p.end_date) + _dt.timedelta(days=14)
     run_range(spark, src, store, start, end, step_days, p)
-    merge_run(spark, src, store, end - _dt.timedelta(days=step_days - 1), end, p)
     return read_current(spark, store).select(
         "call_id", "call_date", "agent_name", "avg_points_on_first_pitch",
         "performance_quartile", "points", "points_on_first_pitch", "happy_path")

@@ -26,7 +26,7 @@ def known_types(types="recommended_plan_types_in_order") -> Column:
 
 
 def _first_pitch_row(L: Column, f: Column) -> Column:
-    rest = F.slice(L, 2, 1_000_000)
+    rest = F.slice(L, F.lit(2), F.greatest(F.size(L), F.lit(0)))
     match = F.get(F.filter(rest, lambda t: t == f), 0)
     tier = F.col("first_pitch_type")
     return (F.when(tier == "Diamond", F.coalesce(F.get(L, 0), f))

@@ -79,17 +79,16 @@ def tier_mix_by_agent_tier(df: DataFrame, grain: str = "week", date_from=None,
 
 
 def objection_reason_mix(df: DataFrame, grain: str = "week", date_from=None,
-                         date_to=None, max_len: int = 60) -> DataFrame:
+                         date_to=None) -> DataFrame:
     """Share of objection reasons among non-converting target calls per period.
 
-    Reasons are compared trimmed and lower-cased and cut to ``max_len``
-    characters (free-text tails would otherwise make every reason unique);
-    calls without a reason count as '(none)'.
+    Reasons are compared trimmed and lower-cased; calls without a reason
+    count as '(none)'.
     """
     from callscope.functions.dates import period_start
     rows = df.where(in_range("call_date", date_from, date_to) & ~sold()
                     & F.coalesce(F.col("in_frontend_target"), F.lit(False)))
-    reason = F.substring(F.lower(F.trim("objection_reason")), 1, max_len)
+    reason = F.lower(F.trim("objection_reason"))
     reason = F.when(reason.isNull() | (reason == ""), F.lit("(none)")).otherwise(reason)
     counts = rows.groupBy(period_start("call_date", grain).alias("period_start"),
                           reason.alias("reason")).agg(F.count(F.lit(1)).alias("n"))
@@ -116,13 +115,13 @@ def agent_adherence_trend(df: DataFrame, date_from=None, date_to=None) -> DataFr
     """Weekly adherence per agent against the agent's own pooled four prior weeks.
 
     The baseline pools the calls of the 28 days before the week (weeks with
-    no calls simply add nothing). The window runs over one row per agent and
+    no calls simply add nothing), also before ``date_from``, which limits the
+    weeks that are returned. The window runs over one row per agent and
     week, so an agent with a very large share of calls costs no more than
     any other.
     """
     from callscope.functions.dates import week_start
-    rows = df.where(in_range("call_date", date_from, date_to) & F.col("agent_name").isNotNull())
-    weekly = rows.groupBy("agent_name", week_start("call_date").alias("week_start")).agg(
+    weekly = df.where(F.col("agent_name").isNotNull()).groupBy("agent_name", week_start("call_date").alias("week_start")).agg(
         F.count(F.lit(1)).alias("calls"), F.sum("adhered_call").alias("_adhered"))
     day = F.datediff("week_start", F.lit("1970-01-01").cast("date"))
     w = Window.partitionBy("agent_name").orderBy(day).rangeBetween(-28, -1)
@@ -136,7 +135,7 @@ def agent_adherence_trend(df: DataFrame, date_from=None, date_to=None) -> DataFr
         F.when(F.col("baseline_calls") > 0,
                F.col("_base_adhered") * 100.0 / F.col("baseline_calls"))
         .alias("baseline_adherence_pct"),
-    ).withColumn("delta_pp", F.col("adherence_pct") - F.col("baseline_adherence_pct"))
+    ).where(in_range("week_start", date_from, date_to)).withColumn("delta_pp", F.col("adherence_pct") - F.col("baseline_adherence_pct"))
 
 
 def center_sale_tier_trend(df: DataFrame, tier: str = "Diamond", date_from=None,
@@ -147,8 +146,7 @@ def center_sale_tier_trend(df: DataFrame, tier: str = "Diamond", date_from=None,
     Like the agent trend, the window runs over one row per center and week.
     """
     from callscope.functions.dates import week_start
-    rows = df.where(in_range("call_date", date_from, date_to) & sold()
-                    & F.col("sale_type").isNotNull() & F.col("center_location").isNotNull())
+    rows = df.where(sold() & F.col("sale_type").isNotNull() & F.col("center_location").isNotNull())
     weekly = rows.groupBy("center_location", week_start("call_date").alias("week_start")).agg(
         F.count(F.lit(1)).alias("sales"),
         F.count(F.when(F.col("sale_type") == F.lit(tier), 1)).alias("_hits"))
@@ -163,4 +161,4 @@ def center_sale_tier_trend(df: DataFrame, tier: str = "Diamond", date_from=None,
         "center_location", "week_start", "sales", "tier_pct", "baseline_sales",
         F.when(F.col("baseline_sales") > 0, F.col("_base_hits") * 100.0 / F.col("baseline_sales"))
         .alias("baseline_tier_pct"),
-    ).withColumn("delta_pp", F.col("tier_pct") - F.col("baseline_tier_pct"))
+    ).where(in_range("week_start", date_from, date_to)).withColumn("delta_pp", F.col("tier_pct") - F.col("baseline_tier_pct"))

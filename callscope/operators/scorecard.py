@@ -29,7 +29,7 @@ def agent_scorecard(df: DataFrame, date_from=None, date_to=None,
     """
     rows = df.where(in_range("call_date", date_from, date_to) & F.col("agent_name").isNotNull())
     if pattern is not None:
-        rows = rows.where(F.col("agent_name").rlike("(?i)" + pattern))
+        rows = rows.where(F.col("agent_name").rlike("(?iu)" + pattern))
     return rows.groupBy("agent_name").agg(
         F.count(F.lit(1)).alias("calls"),
         *[share_pct(F.col("first_pitch_type") == t).alias(f"{t.lower()}_pct") for t in TIERS],

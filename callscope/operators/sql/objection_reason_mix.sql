@@ -1,7 +1,7 @@
 WITH r AS (
   SELECT CAST(date_trunc('week', call_date) AS DATE) AS period_start,
-         CASE WHEN objection_reason IS NULL OR substr(lower(trim(objection_reason)), 1, 60) = ''
-              THEN '(none)' ELSE substr(lower(trim(objection_reason)), 1, 60) END AS reason
+         CASE WHEN objection_reason IS NULL OR trim(objection_reason) = ''
+              THEN '(none)' ELSE lower(trim(objection_reason)) END AS reason
   FROM call_level
   WHERE NOT coalesce(order_count > 0, false) AND coalesce(in_frontend_target, false)
 ), n AS (SELECT period_start, reason, count(*) AS n FROM r GROUP BY 1, 2)

@@ -150,7 +150,7 @@ def merge_run(spark: SparkSession, src: TableSource, path: str, lo=None, hi=None
         lo = hi = day - _dt.timedelta(days=1)
     checkpoint_dir(spark)
     ids = touched_calls(src, lo, hi).checkpoint(eager=True)
-    fresh = rebuild_calls(src, ids, p)
+    fresh = rebuild_calls(src, ids, p).checkpoint()
     stored = read_current(spark, path)
     if stored is None:
         base = fresh

@@ -90,7 +90,8 @@ def assert_call_table(df: DataFrame, p: BuildParams = BuildParams()) -> DataFram
 
 def recommendation_coverage(pitch_lists: DataFrame, latest: DataFrame) -> DataFrame:
     """Per pitch day and model version: pitched calls, calls with a usable
-    ranking (at least one recommended product), and their share of the day.
+    ranking (at least one recommended product) and their share, and the
+    version's share of the day.
 
     Calls without a ranking, or whose payload names no version, count under
     '(none)'. Watches the model feed: a version that stops producing usable
@@ -112,4 +113,5 @@ def recommendation_coverage(pitch_lists: DataFrame, latest: DataFrame) -> DataFr
         F.count(F.lit(1)).alias("calls"),
         F.count(F.when(F.coalesce("_usable", F.lit(False)), 1)).alias("usable_calls"))
     day = F.sum("calls").over(Window.partitionBy("call_date"))
-    return counts.withColumn("pct_of_day", F.col("calls") * F.lit(100.0) / day)
+    usable = F.col("usable_calls") * F.lit(100.0) / F.col("calls")
+    return counts.withColumn("usable_pct", usable).withColumn("pct_of_day", F.col("calls") * F.lit(100.0) / day)

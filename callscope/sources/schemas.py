@@ -91,10 +91,6 @@ REQUIRED_COLUMNS: dict[str, tuple[str, ...]] = {
 # first one present is read under the declared name.
 COLUMN_CANDIDATES: dict[str, dict[str, tuple[str, ...]]] = {
     "pitch_events": {"pitch_index": ("pitch_order", "turn_index", "index")},
-    "qualification_results": {"event_ts": ("event_date", "created_at", "_timeStamp",
-                                           "timestamp", "call_date")},
-    "element_views": {"event_ts": ("event_date", "created_at", "_timeStamp", "timestamp",
-                                   "call_date")},
     "plan_orders": {"supplier_name": ("partner_name", "brand_name")},
 }
 

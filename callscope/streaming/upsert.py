@@ -17,7 +17,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,10 +27,14 @@ BUCKET = "_bucket"
 
 def read_keyed_table(spark: SparkSession, path: str) -> DataFrame | None:
     """The current table without its bucket column, or None if nothing was written yet."""
-    try:
-        return spark.read.parquet(path).drop(BUCKET)
-    except AnalysisException:
-        return None
+    return spark.read.parquet(path).drop(BUCKET) if _has_data(spark, path) else None
+
+
+def _has_data(spark: SparkSession, path: str) -> bool:
+    """Whether a bucket has been written; a table that exists but can't be read is an error, not an empty one."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(folder) and any(st.getPath().getName().startswith(BUCKET) for st in fs.listStatus(folder))
 
 
 class KeyedUpsert:
@@ -56,17 +59,19 @@ class KeyedUpsert:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = self.finish(batch) if self.finish else batch
-        rows = rows.withColumn(BUCKET, self._bucket())
+        rows = rows.withColumn(BUCKET, self._bucket()).persist()
+        try:
+            self._merge(spark, rows)
+        finally:
+            rows.unpersist()
+
+    def _merge(self, spark: SparkSession, rows: DataFrame) -> None:
         touched = [r[0] for r in rows.select(BUCKET).distinct().collect()]
         if not touched:
             return
-        current = None
-        try:
-            current = spark.read.parquet(self.path).where(F.col(BUCKET).isin(*touched))
-        except AnalysisException:
-            pass
         merged = rows
-        if current is not None:
+        if _has_data(spark, self.path):
+            current = spark.read.parquet(self.path).where(F.col(BUCKET).isin(*touched))
             kept = current.join(rows.select(self.key), self.key, "left_anti")
             merged = kept.unionByName(rows.select(*current.columns))
             # the write below replaces the buckets this plan reads

@@ -38,12 +38,22 @@ def test_csv_shards_round_trip(spark, call_table):
     back = load_csv_shards(spark, folder, "calls")
     assert back.schema == call_table.schema
     assert spark_rows(back, back.columns) == spark_rows(call_table, call_table.columns)
-    # a second export into the same folder replaces the earlier shards
-    again = export_csv_shards(call_table, folder, "calls", max_bytes=10_000_000).collect()
-    assert len(again) < len(shards)
+    # another export leaves these files alone, and one of the same name stops
+    again = export_csv_shards(call_table, folder, "more", max_bytes=10_000_000).collect()
     names = sorted(n for n in os.listdir(folder) if n.endswith(".csv"))
-    assert names == [f"calls_{i}.csv" for i in range(1, len(again) + 1)]
-    assert load_csv_shards(spark, folder, "calls").count() == call_table.count()
+    assert names == sorted([f"calls_{i}.csv" for i in range(1, len(shards) + 1)]
+                           + [f"more_{i}.csv" for i in range(1, len(again) + 1)])
+    with pytest.raises(FileExistsError):
+        export_csv_shards(call_table, folder, "calls")
+
+
+def test_empty_text_and_null_stay_apart(spark, call_table):
+    # made-up reasons for the test
+    rows = call_table.limit(4).withColumn("objection_reason", F.when(F.col("call_id") % 2 == 0, "").otherwise(None))
+    folder = tempfile.mkdtemp(prefix="shards-")
+    export_csv_shards(rows.checkpoint(), folder, "calls")
+    back = load_csv_shards(spark, folder, "calls")
+    assert all(r.objection_reason == ("" if r.call_id % 2 == 0 else None) for r in back.collect())
 
 
 def test_missing_shards_fail_clearly(spark):
