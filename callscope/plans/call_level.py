@@ -95,6 +95,20 @@ def assemble(pitch_lists: DataFrame, rankings: DataFrame, *, failed_ids: DataFra
                           if c not in ("performance_quartile", "avg_points_on_first_pitch")])
 
 
+def refresh_plan_points(calls: DataFrame, plan_points: DataFrame,
+                        p: BuildParams = BuildParams()) -> DataFrame:
+    """Call-table rows with the current points of their first pitched plan, and the tiers
+    that follow from them. A plan's points come from its latest sale, so a new sale changes
+    them for every call that pitched the plan."""
+    calls = calls.drop("first_pitch_plan_points").join(
+        plan_points, F.col("first_pitch_canonical") == F.col("plan_canonical_key"), "left",
+    ).drop("plan_canonical_key")
+    return calls.withColumns({
+        "first_pitch_type": C.first_pitch_tier_columns(p.silver_threshold)["first_pitch_type"],
+        "pitch_types_in_order": C.pitch_types_column(p.silver_threshold),
+    })
+
+
 def add_agent_quartiles(calls: DataFrame, check_size: bool = False) -> DataFrame:
     """Attach each call's agent average and quartile; the final column layout.
 

@@ -2,12 +2,15 @@
 
 A run covers a range of dates. The calls it recomputes are every call
 with a raw row whose event date or arrival timestamp falls in the range,
-so rows that arrived late for earlier dates are picked up by the run of
-the day they arrived. Those calls are rebuilt from all their raw rows
-(the rest of the build is unchanged: plan points still come from every
-sale), then merged into the stored table by call_id:
+or whose file was written since the previous snapshot was begun, so the
+next run picks up rows that arrived late for any earlier date. (A raw table
+whose files are all rewritten therefore has all its calls recomputed.)
+Those calls are rebuilt from all their raw rows, then merged into the
+stored table by call_id:
 
 * rows of affected calls are dropped from the stored table,
+* the other rows get the current points of the plan they pitched first,
+  which any later sale can change, and the tiers that follow from them,
 * recomputed calls are inserted (a call that no longer qualifies is simply
   not re-inserted, i.e. deleted),
 * agent averages and quartiles, which depend on every call of an agent,
@@ -24,6 +27,7 @@ snapshots are left for the operator's retention policy.
 from __future__ import annotations
 
 import datetime as _dt
+import time as _time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +35,12 @@ from pyspark.sql import functions as F
 from callscope.functions.dates import as_date, in_range
 from callscope.params import BuildParams
 from callscope.plans import components as K
-from callscope.plans.call_level import add_agent_quartiles, assemble, bounded_broadcast
+from callscope.plans.call_level import (
+    add_agent_quartiles,
+    assemble,
+    bounded_broadcast,
+    refresh_plan_points,
+)
 from callscope.plans.store import read_call_table, write_call_table
 from callscope.session import checkpoint_dir
 from callscope.sources.tables import TableSource
@@ -51,17 +60,20 @@ ARRIVAL_COLUMNS = {
 }
 
 
-def touched_calls(src: TableSource, lo, hi) -> DataFrame:
-    """Distinct call ids with a raw row dated or arriving in [lo, hi]."""
+def touched_calls(src: TableSource, lo, hi, since=None) -> DataFrame:
+    """Distinct call ids with a raw row dated or arriving in [lo, hi], or in a file written
+    at or after ``since``."""
     parts = []
     for name, (id_col, date_cols) in ARRIVAL_COLUMNS.items():
-        df = src.read(name)
         cond = F.lit(False)
         for c in date_cols:
             cond = cond | F.coalesce(in_range(c, lo, hi), F.lit(False))
-        ids = df.where(cond).select(F.col(id_col).cast("string").try_cast("bigint")
-                                    .alias("call_id"))
-        parts.append(ids.where(F.col("call_id").isNotNull()))
+        found = [src.read(name).where(cond)]
+        if since is not None:
+            found.append(src.arrived_since(name, since))
+        for df in found:
+            ids = df.select(F.col(id_col).cast("string").try_cast("bigint").alias("call_id"))
+            parts.append(ids.where(F.col("call_id").isNotNull()))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -75,16 +87,13 @@ def _only(df: DataFrame, ids: DataFrame, id_col: str = "call_id") -> DataFrame:
     return df.join(ids.withColumnRenamed("call_id", "_id"), key == F.col("_id"), "left_semi")
 
 
-def rebuild_calls(src: TableSource, ids: DataFrame, p: BuildParams) -> DataFrame:
+def rebuild_calls(src: TableSource, ids: DataFrame, plan_points: DataFrame,
+                  p: BuildParams) -> DataFrame:
     """Call-table rows (without quartiles) for the given call ids, from all their raw rows."""
     raw = {n: _only(src.read(n), ids, ARRIVAL_COLUMNS[n][0]) for n in ARRIVAL_COLUMNS}
     agent_calls = raw["agent_calls"]
     pitch_lists = K.call_pitch_lists(raw["pitch_events"], p)
     rankings = K.parsed_rankings(K.latest_rank_output(raw["rank_outputs"], p))
-    plan_master = src.read("plan_master")
-    lookup = bounded_broadcast(K.plan_points_lookup(src.read("plan_orders"), plan_master,
-                                                    src.read("order_points")),
-                               bound_from=plan_master)
     return assemble(
         pitch_lists, rankings,
         failed_ids=K.failed_qualification_ids(raw["qualification_results"], p),
@@ -92,15 +101,19 @@ def rebuild_calls(src: TableSource, ids: DataFrame, p: BuildParams) -> DataFrame
         agents=K.agent_call_attributes(raw["agent_call_report"], agent_calls, p),
         points_gcv=K.call_points_gcv(raw["order_points"], raw["plan_orders"]),
         objections=K.latest_objection(raw["frontend_sessions"], agent_calls, p),
-        plan_points=lookup,
+        plan_points=plan_points,
         attributes=K.call_attributes(raw["call_records"]),
         sales=K.sold_product(raw["plan_orders"], raw["order_points"]),
         p=p,
     )
 
 
+# A snapshot's number is the time its run began, in milliseconds since 1970.
 SNAPSHOT = "snapshot="
 
+# How far the clocks of the driver and of the raw tables' storage may differ.
+CLOCK_MARGIN = _dt.timedelta(minutes=10)
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -137,7 +150,8 @@ def read_current(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def merge_run(spark: SparkSession, src: TableSource, path: str, lo=None, hi=None,
-              p: BuildParams = BuildParams(), run_date=None) -> str:
+              p: BuildParams = BuildParams(), run_date=None,
+              clock_margin: _dt.timedelta = CLOCK_MARGIN) -> str:
     """One incremental run over [lo, hi] (default: the day before ``run_date``).
 
     Writes the merged table as a new snapshot and returns its folder. A
@@ -149,18 +163,25 @@ def merge_run(spark: SparkSession, src: TableSource, path: str, lo=None, hi=None
         day = as_date(run_date) if run_date is not None else _dt.date.today()
         lo = hi = day - _dt.timedelta(days=1)
     checkpoint_dir(spark)
-    ids = touched_calls(src, lo, hi).checkpoint(eager=True)
-    fresh = rebuild_calls(src, ids, p).checkpoint()
-    stored = read_current(spark, path)
-    if stored is None:
-        base = fresh
-    else:
+    every, complete = _snapshots(spark, path)
+    begun = max([int(_time.time() * 1000), *(n + 1 for n in every[-1:])])
+    since = None
+    if complete:
+        since = _dt.datetime.fromtimestamp(complete[-1] / 1000, _dt.timezone.utc) - clock_margin
+    src = src.relisted()
+    ids = touched_calls(src, lo, hi, since).checkpoint(eager=True)
+    plan_points = bounded_broadcast(K.plan_points_lookup(
+        src.read("plan_orders"), src.read("plan_master"), src.read("order_points")).checkpoint())
+    fresh = rebuild_calls(src, ids, plan_points, p).checkpoint()
+    if complete:
+        stored = read_call_table(spark, snapshot_path(path, complete[-1]))
         kept = stored.drop("performance_quartile", "avg_points_on_first_pitch").join(
             ids, "call_id", "left_anti")
-        base = kept.unionByName(fresh)
-    merged = add_agent_quartiles(base)
-    every, _ = _snapshots(spark, path)
-    target = snapshot_path(path, (every[-1] + 1) if every else 1)
+        base = refresh_plan_points(kept, plan_points, p).unionByName(fresh)
+    else:
+        base = fresh
+    merged = add_agent_quartiles(base, check_size=True)
+    target = snapshot_path(path, begun)
     write_call_table(merged, target, replace_dates_only=False)
     return target
 

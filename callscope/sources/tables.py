@@ -98,5 +98,14 @@ class TableSource:
             self._conformed[name] = conform(self.raw(name), name)
         return self._conformed[name]
 
+    def arrived_since(self, name: str, since) -> DataFrame:
+        """The rows in files written at or after ``since`` (a datetime); older files aren't scanned."""
+        written = F.col("_metadata.file_modification_time")
+        return conform(self.raw(name).where(written >= F.lit(since)), name)
+
+    def relisted(self) -> TableSource:
+        """The same tables with the files they have now."""
+        return TableSource(self.spark, self.root, self.names, self.fmt)
+
     def __repr__(self) -> str:
         return f"TableSource(root={self.root!r})"

@@ -1,5 +1,6 @@
 """Writers, readers, streaming upserts and incremental runs on the smallest tables."""
 
+import datetime
 import os
 import tempfile
 
@@ -8,8 +9,9 @@ from pyspark.sql import functions as F
 
 from callscope import jobs
 from callscope.params import BuildParams
-from callscope.plans.incremental import merge_run, read_current, run_range
+from callscope.plans.incremental import ARRIVAL_COLUMNS, merge_run, read_current, run_range
 from callscope.plans.quality import CallTableCheckError, assert_call_table, call_table_checks
+from callscope.sources.schemas import RAW_TABLES
 from callscope.sources.shards import export_csv_shards, load_csv_shards
 from callscope.streaming import jobs as stream_jobs
 from callscope.streaming.upsert import KeyedUpsert, read_keyed_table
@@ -150,6 +152,36 @@ def test_incremental_runs_equal_full_build(spark, sf0001, call_table):
     assert again.select("call_id").distinct().count() == again.count()
 
 
+def test_incremental_runs_follow_arriving_rows(spark, sf0001, call_table):
+    """Raw tables that grow between two runs, also by rows for dates of the first run."""
+    late = F.pmod(F.xxhash64("call"), F.lit(5)) == 0
+    raw, store = tempfile.mkdtemp(prefix="raw-"), tempfile.mkdtemp(prefix="store-")
+
+    def deliver(first: bool) -> None:
+        for name in RAW_TABLES:
+            df = spark.read.parquet(os.path.join(sf0001, f"{name}.parquet"))
+            if name in ARRIVAL_COLUMNS:
+                id_col, (date_col, *_) = ARRIVAL_COLUMNS[name]
+                early = F.coalesce(F.to_date(date_col) < "2026-06-01", F.lit(True))
+                here = df.withColumn("call", F.col(id_col).cast("string"))
+                now = early & F.coalesce(~late, F.lit(True))
+                df = here.where(now if first else ~now).drop("call")
+            elif not first:
+                continue
+            df.write.mode("append").parquet(os.path.join(raw, f"{name}.parquet"))
+
+    exact = {"clock_margin": datetime.timedelta(0)}
+    deliver(True)
+    merge_run(spark, jobs.source(spark, raw), store, "2026-02-09", "2026-05-31", **exact)
+    before = read_current(spark, store)
+    deliver(False)
+    merge_run(spark, jobs.source(spark, raw), store, "2026-06-01", "2026-07-12", **exact)
+    after, cols = read_current(spark, store), call_table.columns
+    assert 0 < before.count() < after.count()
+    got, want = spark_rows(after, cols), spark_rows(call_table, cols)
+    assert got == want, diff(got, want)
+
+
 def test_missing_required_columns_are_listed(spark, sf0001):
     from callscope.sources.tables import MissingColumnsError, conform
     df = spark.read.parquet(os.path.join(sf0001, "plan_orders.parquet")).drop("gcv_v2", "call_id")
