@@ -309,6 +309,13 @@ def agent_scorecard(spark, tables_dir, date_from=None, date_to=None) -> DataFram
     return scorecard.agent_scorecard(call_table(spark, tables_dir), date_from, date_to)
 
 
+def agent_ranking(spark, tables_dir, by: str = "diamond_pct", ascending: bool = False,
+                  date_from=None, date_to=None) -> DataFrame:
+    """The agent scorecard, ordered by one of its columns."""
+    return scorecard.sort_scorecard(agent_scorecard(spark, tables_dir, date_from, date_to),
+                                    by, ascending)
+
+
 def scorecard_summary(spark, tables_dir, date_from=None, date_to=None) -> DataFrame:
     return scorecard.scorecard_summary(agent_scorecard(spark, tables_dir, date_from, date_to))
 
@@ -476,6 +483,10 @@ def dataset_column_profile(spark, tables_dir) -> DataFrame:
     return profile.column_profile(call_table(spark, tables_dir))
 
 
+def filter_scope_profile(spark, tables_dir, fs: FilterSet = FilterSet()) -> DataFrame:
+    return profile.filter_scope_profile(call_table(spark, tables_dir), fs)
+
+
 def dataset_value_counts(spark, tables_dir) -> DataFrame:
     return profile.value_counts(call_table(spark, tables_dir))
 

@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from callscope.functions.payload import is_json_value, with_entry, recommendation_columns
 from callscope.functions.text import to_number
+from callscope.operators.filters import FilterSet
+from callscope.operators.matrix import confusion_matrix
 from callscope.operators.pitching import agent_adherence_trend, center_sale_tier_trend, objection_reason_mix
+from callscope.operators.profile import filter_scope_profile
+from callscope.operators.reports import weekly_tier_rate
+from callscope.operators.scorecard import sort_scorecard
 
 
 def test_only_decimal_text_is_a_number(spark):
@@ -46,3 +51,43 @@ def test_long_reasons_stay_apart(spark):
     df = spark.createDataFrame(rows, "call_date date, order_count long, in_frontend_target boolean, objection_reason string")
     got = {r.reason.split()[-1]: (r.n, r.pct) for r in objection_reason_mix(df).collect()}
     assert got == {"now": (1, pytest.approx(100 / 3)), "then": (2, pytest.approx(200 / 3))}
+
+
+def test_scopes_count_what_filters_leave(spark):
+    rows = [(dt.date(2026, 3, d), happy, center) for d, happy, center in ((1, 1, "a"), (2, 0, "a"), (20, 1, "a"), (21, 1, "b"), (22, None, "a"))]
+    df = spark.createDataFrame(rows, "call_date date, happy_path int, center_location string")
+    got = {r.scope: (r.row_count, r.first_date and r.first_date.day, r.last_date and r.last_date.day) for r in filter_scope_profile(df, FilterSet(centers=["a"])).collect()}
+    assert got == {"all": (5, 1, 22), "any_date": (2, 1, 20), "filtered": (1, 20, 20)}
+    none = filter_scope_profile(df.where("false"), FilterSet(centers=["a"])).collect()
+    assert [(r.row_count, r.first_date) for r in none] == [(0, None)] * 3
+
+
+def test_scorecard_order(spark):
+    card = spark.createDataFrame([("a", 1.0), ("b", None), ("c", 3.0), ("d", 3.0)], "agent_name string, diamond_pct double")
+    assert [r[0] for r in sort_scorecard(card, "diamond_pct").collect()] == ["c", "d", "a", "b"]
+    assert [r[0] for r in sort_scorecard(card, "diamond_pct", ascending=True).collect()] == ["a", "c", "d", "b"]
+
+
+def test_matrices_by_hand(spark):
+    columns = "call_id long, top_recommended_plan_type string, recommended_plan_types_in_order array<string>, first_pitch_type string, first_pitch_plan_category string, order_count long, gcv double, sale_type string"
+    df = spark.createDataFrame([
+        (1, "Fixed", ["Fixed", "Tiered", "Bundled"], "Diamond", "Fixed", 1, 10.0, "Diamond"),
+        (2, "Fixed", ["Fixed", "Low", "Tiered", "Bundled"], "Gold", "Bundled plan", 0, 0.0, None),  # its own type, past the second
+        (3, "Tiered", ["Tiered", "Fixed"], "Gold", "Low", 2, 30.0, "Gold"),  # no known type: the second recommendation's
+        (4, "Bundled", ["Bundled"], "Silver", "Fixed", 1, None, "Gold"),  # sold a second recommendation without a known type
+        (5, "Low", ["Low"], "Bronze", "Fixed", 1, 5.0, "Bronze"),  # no column for its type
+    ], columns).withColumn("call_date", F.lit("2026-03-02").cast("date"))
+    cells = lambda mode: {(r.row_label, r.col_label): (r.n, r.cr_pct, r.share_pct, r.avg_gcv) for r in confusion_matrix(df, mode).collect()}
+    empty = {(r, c): (0, None, None, None) for r in ("Fixed", "Tiered", "Bundled", "Other") for c in ("Fixed", "Tiered", "Bundled")}
+    assert cells("first_pitch") == empty | {
+        ("Fixed", "Fixed"): (1, 100.0, 25.0, 10.0), ("Bundled", "Fixed"): (1, 0.0, 25.0, 0.0),
+        ("Fixed", "Tiered"): (1, 100.0, 25.0, 30.0), ("Other", "Bundled"): (1, 100.0, 25.0, 0.0),
+    }
+    assert cells("sale") == empty | {("Fixed", "Fixed"): (1, 100.0, 50.0, 10.0), ("Fixed", "Tiered"): (1, 100.0, 50.0, 30.0)}
+
+
+def test_weekly_tiers_against_the_week_before_it_with_calls(spark):
+    calls = [("2026-03-02", "Diamond"), ("2026-03-08", "Bronze"), ("2026-03-16", "Diamond"), ("2026-03-17", "Diamond"), ("2026-03-18", "Gold"), ("2026-03-22", None)]
+    df = spark.createDataFrame(calls, "call_date string, first_pitch_type string").withColumn("call_date", F.to_date("call_date"))
+    got = {r.tier: (r.week_start.day, r.rate, r.prev_week_start.day, r.prev_rate, r.delta_pp) for r in weekly_tier_rate(df).collect()}
+    assert got == {"Diamond": (16, 50.0, 2, 50.0, 0.0), "Gold": (16, 25.0, 2, 0.0, 25.0), "Silver": (16, 0.0, 2, 0.0, 0.0), "Bronze": (16, 0.0, 2, 50.0, -50.0)}
