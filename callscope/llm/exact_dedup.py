@@ -43,6 +43,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The rows that exact_duplicates keeps, with all their columns."""
-    key = {"_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)), "_sha": F.sha2(normalised(F.col("text")), 256)}
-    kept = exact_duplicates(docs).where("kept").select(F.coalesce("doc_id", F.lit(_NO_ID)).alias("_id"), F.col("text_sha256").alias("_sha"))
-    return docs.withColumns(key).join(kept, ["_id", "_sha"], "left_semi").dropDuplicates(["_id", "_sha"]).select(*docs.columns)
+    id_or_none = F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("id")
+    kept = exact_duplicates(docs).where("kept").select(id_or_none, F.col("text_sha256").alias("sha"))
+    rows = docs.select(id_or_none, F.sha2(normalised(F.col("text")), 256).alias("sha"), F.struct("*").alias("row"))
+    return rows.join(kept, ["id", "sha"], "left_semi").dropDuplicates(["id", "sha"]).select("row.*")

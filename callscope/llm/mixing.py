@@ -76,6 +76,7 @@ def mix_sources(docs: DataFrame, seed: int = 0, block: int = BLOCK, shard_rows:
 
 def mixed_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
     """The mix itself: each document as often as it is taken, to the nearest whole, with all its columns."""
-    times = mix_sources(docs, seed).where("taken > 0").select("order_key", F.round(F.col("taken") / F.col("size")).cast("int").alias("_times")).groupBy("order_key").agg(F.max("_times").alias("_times")).where("_times > 0")
-    keyed = docs.withColumn("order_key", F.xxhash64(F.lit(seed), "doc_id", "text")).join(times, "order_key")
-    return keyed.withColumn("_time", F.explode(F.sequence(F.lit(1), "_times"))).select(*docs.columns)
+    times = F.round(F.col("taken") / F.col("size")).cast("int")
+    taken = mix_sources(docs, seed).where("taken > 0").groupBy("order_key").agg(F.max(times).alias("times")).where("times > 0")
+    rows = docs.select(F.xxhash64(F.lit(seed), "doc_id", "text").alias("order_key"), F.struct("*").alias("row")).join(taken, "order_key")
+    return rows.select("row", F.explode(F.sequence(F.lit(1), "times"))).select("row.*")

@@ -137,7 +137,7 @@ def _signed(docs: DataFrame, block_bytes: int) -> DataFrame:
             text, keys, weights = text[mine], keys[mine], weights[mine]
             starts = np.flatnonzero(np.diff(text, prepend=-1))
             found = signatures(keys, weights, starts).astype(np.int64) if len(text) else []
-            for t, a, b, hashes in zip(text[starts], starts, [*starts[1:], len(text)], found, strict=True):
+            for t, a, b, hashes in zip(text[starts], starts, np.append(starts, len(text))[1:], found, strict=True):
                 bands[t], vectors[t] = hashes, keys[a:b].astype(np.uint32).tobytes() + weights[a:b].tobytes()
         return pa.table({
             "doc_id": ids, "row_key": table["row_key"], "node": pa.array(node, pa.int64(), mask=~full), "twin": pa.array(twin),
@@ -238,4 +238,5 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, bloc
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """One document of each class, with all its columns; rows that are repeated whole count once."""
     kept = near_duplicate_classes(docs).where("kept").select("row_key")
-    return docs.withColumn("row_key", F.xxhash64("doc_id", "text")).join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).select(*docs.columns)
+    rows = docs.select(F.xxhash64("doc_id", "text").alias("row_key"), F.struct("*").alias("row"))
+    return rows.join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).select("row.*")
