@@ -142,7 +142,7 @@ def _signed(docs: DataFrame, block_bytes: int) -> DataFrame:
         return pa.table({
             "doc_id": ids, "row_key": table["row_key"], "node": pa.array(node, pa.int64(), mask=~full), "twin": pa.array(twin),
             "bands": pa.array(bands, pa.list_(pa.int64())), "vector": pa.array(vectors, pa.binary()),
-            "total": total, "levels": pa.array([*levels], pa.list_(pa.float64())), "rarity": rarity / np.maximum(total, 1),
+            "total": total.astype(float), "levels": pa.array([*levels.astype(float)], pa.list_(pa.float64())), "rarity": rarity / np.maximum(total, 1),
         })
 
     frequencies = answer(by_block.applyInArrow(ask_frequencies, QUESTIONS), "u4", rarity, short=True)

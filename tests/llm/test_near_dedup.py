@@ -79,5 +79,11 @@ def test_components(spark):
     assert got == {n: root(n) for n in parent}
 
 
+def test_tables_without_words_or_without_shared_ones(spark):
+    for texts in ([None, None], ["", " "], [" ".join(f"w{i}" for i in range(300))]):
+        got = near_duplicate_classes(spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], SCHEMA)).collect()
+        assert sorted((r.doc_id, r.class_id, r.class_size, r.kept) for r in got) == [(i, i, 1, True) for i in range(len(texts))]
+
+
 def test_empty_table(spark):
     assert near_duplicate_classes(spark.createDataFrame([], SCHEMA)).count() == 0
