@@ -26,6 +26,8 @@ from callscope.llm.words import in_parts
 
 _NONE = np.int64(2**62)
 _KEPT = 400_000
+#: From so many bytes on, words are merged one at a time: too few have that length to share the cost of array operations.
+_LONG_WORD = 1024
 
 
 class Vocabulary(NamedTuple):
@@ -140,6 +142,38 @@ def _merge_words(words: list[bytes], size: int, vocabulary: Vocabulary) -> tuple
     return ids[:, :size][alive], alive.sum(1)
 
 
+def _merge_long_word(word: bytes, vocabulary: Vocabulary) -> list[int]:
+    """Token ids of one word, by the same tree in plain lists."""
+    count = len(word)
+    size = 1 << (count - 1).bit_length()
+    ranks, merged = dict(zip(vocabulary.pairs.tolist(), vocabulary.ranks.tolist(), strict=True)), vocabulary.merged.tolist()
+    ids = [*vocabulary.inner[np.frombuffer(word[:-1], np.uint8)].tolist(), int(vocabulary.final[word[-1]])]
+    before, after = list(range(-1, count)), list(range(1, count + 1))
+    none = len(merged) * size
+
+    def leaf(at: int) -> int:
+        rank = ranks.get(ids[at] * 65536 + ids[after[at]]) if after[at] < count else None
+        return none if rank is None else rank * size + at
+
+    tree = [none] * size + [leaf(at) for at in range(count)] + [none] * (size - count)
+    for node in range(size - 1, 0, -1):
+        tree[node] = min(tree[2 * node], tree[2 * node + 1])
+    while tree[1] < none:
+        rank, at = divmod(tree[1], size)
+        gone = after[at]
+        ids[at], ids[gone] = merged[rank], -1
+        after[at] = after[gone]
+        before[after[at]] = at
+        for place, value in ((gone, none), (at, leaf(at)), *([(before[at], leaf(before[at]))] if at else [])):
+            node = size + place
+            tree[node] = value
+            while node > 1:
+                value = min(value, tree[node ^ 1])
+                node >>= 1
+                tree[node] = value
+    return [k for k in ids if k >= 0]
+
+
 def encode_words(words: list[bytes], vocabulary: Vocabulary) -> Ragged:
     """Token ids of each word (not empty), merged in order of rank, leftmost first."""
     lengths = np.array([len(w) for w in words], np.int64)
@@ -150,7 +184,11 @@ def encode_words(words: list[bytes], vocabulary: Vocabulary) -> Ragged:
         for i in range(0, len(own), step):
             part = own[i : i + step]
             place[part] = len(out.sizes) + np.arange(len(part))
-            out = out.plus(*_merge_words([words[k] for k in part], int(size), vocabulary))
+            if size < _LONG_WORD:
+                out = out.plus(*_merge_words([words[k] for k in part], int(size), vocabulary))
+            else:
+                coded = [_merge_long_word(words[k], vocabulary) for k in part]
+                out = out.plus(np.array([*itertools.chain.from_iterable(coded)], np.int64), np.array([*map(len, coded)], np.int64))
     return Ragged(out.flat, out.starts[place], out.sizes[place])
 
 

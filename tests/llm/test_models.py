@@ -56,6 +56,7 @@ def test_bpe_equals_the_library(spark):
     rng = random.Random(3)
     texts = [None, "", " ", "Hello, World's 12345", "ΑΣ ς İ ﬁ é \x1c \x85x", "<|endoftext|>ab<|startoftext|> <|endoftext", "x" * 5000, "日本 👩‍👧 ☃"]
     texts += ["".join(rng.choice("abcdeABC  \n\t'.,!19éßΣ<|>#中\x1d́") for _ in range(rng.randint(0, 80))) for _ in range(400)]
+    texts += ["".join(rng.choices("abdeinorstéж", k=k)) for k in (511, 512, 513, 1023, 1024, 20_000)]
     docs = spark.createDataFrame([(i, t, None, "x", 1) for i, t in enumerate(texts)], SCHEMA)
     for r in encode_and_decode(docs, path).collect():
         ids = library.encode(texts[r.doc_id] or "", add_special_tokens=False).ids
