@@ -1,22 +1,25 @@
 """Score text with a probabilistic suffix tree over words.
 
-The tree's symbols are the corpus's frequent words, one for all other words,
-and the end of a text. A context of up to DEPTH symbols is kept if it is
-frequent enough and its next-symbol distribution diverges from that of its
-longest kept suffix; each distribution is smoothed with its suffix's. The
-longest kept context that ends at a symbol predicts the next one. A word
-outside the frequent ones is then chosen by its own count; words that training
-doesn't have are one word together, as likely as a word seen once.
-
-Frequent words and contexts make up at least LEAST_SHARE of all tokens each,
-so there are at most 1 / LEAST_SHARE words and DEPTH / LEAST_SHARE contexts
-however large the corpus is, and the tree can be sent to every task. The
-counts of all words are gathered and looked up block by block.
+The tree's symbols are all words that training has LEAST_COUNT times or more,
+one for all other words, and the end of a text. A context of up to DEPTH
+symbols is kept if training has it as often and its next-symbol distribution
+diverges from that of its suffix; each distribution is smoothed with that of
+the longest kept suffix. The longest kept context that ends at a symbol
+predicts the next one. A word outside the frequent ones is then chosen by its
+own count; words that training doesn't have are one word together, as likely
+as a word seen once.
+
+The tree grows with the corpus, so it is nowhere in one piece: the counts of
+words and sequences are gathered and looked up block by block, one length
+after the other. A sequence is only counted if all but its last symbol is a
+frequent context.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -24,157 +27,117 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callscope.llm.blocks import BLOCK_BYTES, QUESTIONS, answer, answers_of, ask, in_blocks
-from callscope.llm.words import Words, in_parts, split_words
+from callscope.llm.blocks import ANSWERS, BLOCK_BYTES, QUESTIONS, answer, answers_of, ask, in_blocks
+from callscope.llm.words import Words, mix, split_words
 from callscope.session import checkpoint_dir
 
-DEPTH, LEAST_SHARE, LEAST_DIVERGENCE = 4, 5e-4, 0.002
-END, _BITS, _SMOOTH, _STRETCH = 1, 12, 20.0, 512
+DEPTH, LEAST_COUNT, LEAST_DIVERGENCE = 4, 50, 0.002
+_END, _RARE, _STEP = np.uint64(1), np.uint64(2), np.uint64(0xD6E8FEB86659FD93)
+_SMOOTH, _UNIT = 20.0, 1 << 20
+_DIVERGENCE, _TOTALS = DEPTH + 1, DEPTH + 2
 _SCORED = "doc_id long, held_out boolean, n_tokens long, n_known long, logs double, types double, tree double, rare long, rare_logs double, rare_once long, rare_new long"
 
 
-class Tree(NamedTuple):
-    """Contexts as states: the next state and log10 probability by state and symbol; state 0 is the empty context."""
+class Level(NamedTuple):
+    """Symbols that follow a frequent context of one length: where they are, their contexts' hashes, and the distinct sequences of both."""
 
-    following: np.ndarray
-    logs: np.ndarray
-    start: int
+    at: np.ndarray
+    context: np.ndarray
+    keys: np.ndarray
+    place: np.ndarray
 
 
-def frequent_words(docs: DataFrame, least_share: float = LEAST_SHARE) -> np.ndarray:
-    """Sorted hashes of the words that make up least_share of all tokens.
+class Totals(NamedTuple):
+    """Of training: frequent words, tokens that are other words, all words, and texts."""
 
-    Such a word has that share in at least one batch of texts; batches leave
-    out words with a tenth of it or less, which moves the limit a little.
-    """
-
-    def count(batches):
-        for batch in batches:
-            for part in in_parts(batch, "text"):
-                hashes, n = np.unique(split_words(part["text"], lower=True).hashes, return_counts=True)
-                often = n > 0.1 * least_share * n.sum()
-                yield pa.RecordBatch.from_pydict({"word": np.append(hashes[often], np.uint64(0)).astype(np.int64), "n": np.append(n[often], n.sum())})
-
-    words = docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).checkpoint()
-    total = words.where("word = 0").agg(F.sum("n")).first()[0] or 0
-    found = words.where((F.col("n") >= least_share * total) & (F.col("word") != 0)).toArrow()
-    return np.sort(found["word"].to_numpy().astype(np.uint64))
+    frequent: int
+    rare: int
+    words: int
+    ends: int
 
 
-def symbols(words: Words, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def symbols(words: Words, often: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The texts' symbols in a row, each text with its end, and the place of each word's symbol."""
-    place = np.searchsorted(frequent, words.hashes)
-    listed = np.append(frequent, 0)[place] == words.hashes
-    size = len(words.first) - 1
-    out = np.full(len(words.hashes) + size, END, np.int64)
+    out = np.full(len(words.hashes) + len(words.first) - 1, _END, np.uint64)
     at = np.arange(len(words.hashes)) + words.text_of_word()
-    out[at] = np.where(listed, place + 2, len(frequent) + 2)
+    out[at] = np.where(often, words.hashes, _RARE)
     return out, at
 
 
-def count_windows(data: np.ndarray, depth: int = DEPTH) -> tuple[np.ndarray, np.ndarray]:
-    """Each symbol with up to `depth` symbols before it, back to the last end, as one number (newest lowest), and how often."""
-    padded = np.concatenate([[END], data])
-    window, open_ = padded.copy(), np.ones(len(padded), bool)
-    for k in range(1, depth + 1):
-        open_[:k] = False
-        back = np.zeros(len(padded), np.int64)
-        back[k:] = padded[:-k]
-        window |= np.where(open_, back, 0) << (_BITS * k)
-        open_ &= back != END
-    return np.unique(window[1:], return_counts=True)
-
-
-def context_counts(docs: DataFrame, frequent: np.ndarray, depth: int = DEPTH, least_share: float = LEAST_SHARE) -> pa.Table:
-    """size, context, next and n (times) for all contexts frequent enough, from every text of docs."""
-
-    def count(batches):
-        keys, times = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        for batch in batches:
-            for part in in_parts(batch, "text"):
-                found, n = count_windows(symbols(split_words(part["text"], lower=True), frequent)[0], depth)
-                keys, place = np.unique(np.concatenate([keys, found]), return_inverse=True)
-                times = np.bincount(place, np.concatenate([times, n]), len(keys)).astype(np.int64)
-                if len(keys) > 1_000_000:
-                    yield pa.RecordBatch.from_pydict({"w": keys, "n": times})
-                    keys, times = keys[:0], times[:0]
-        yield pa.RecordBatch.from_pydict({"w": keys, "n": times})
-
-    windows = docs.select("text").mapInArrow(count, "w long, n long").groupBy("w").agg(F.sum("n").alias("n"))
-    cut = [F.when(F.lit(k == 0) | (F.shiftright("w", _BITS * k) > 0), F.struct(F.lit(k).alias("size"), F.col("w").bitwiseAND((1 << (_BITS * (k + 1))) - 1).alias("w"))) for k in range(depth + 1)]
-    parts = windows.select(F.explode(F.array_compact(F.array(*cut))).alias("part"), "n").groupBy("part.size", "part.w").agg(F.sum("n").alias("n")).checkpoint()
-    total = parts.where("size = 0").agg(F.sum("n")).first()[0] or 0
-    context = F.shiftright("w", _BITS).alias("context")
-    known = parts.groupBy("size", context).agg(F.sum("n").alias("all")).where(F.col("all") >= least_share * total)
-    return parts.withColumn("context", context).join(known, ["size", "context"]).select("size", "context", F.col("w").bitwiseAND((1 << _BITS) - 1).alias("next"), "n").toArrow()
-
-
-def grow(counts: pa.Table, width: int, depth: int = DEPTH, least_divergence: float = LEAST_DIVERGENCE) -> Tree:
-    """Keep the contexts that diverge from their suffix, smooth them, and make them states. width: number of symbols."""
-    size, context, following, n = (counts[c].to_numpy() for c in ("size", "context", "next", "n"))
-    chances: dict[tuple[int, int], np.ndarray] = {(0, 0): np.full(width, 1 / max(1, width - 1))}
-    shorter = lambda length, value: (length - 1, value & ((1 << (_BITS * (length - 1))) - 1))
-
-    def kept_suffix(key: tuple[int, int]) -> tuple[int, int]:
-        while key not in chances:
-            key = shorter(*key)
-        return key
-
-    order = np.lexsort((context, size))
-    new = np.flatnonzero((np.diff(size[order]) != 0) | (np.diff(context[order]) != 0)) + 1
-    for rows in np.split(order, new) if len(order) else []:
-        key = (int(size[rows[0]]), int(context[rows[0]]))
-        base = chances[kept_suffix(shorter(*key)) if key[0] else key]
-        total = n[rows].sum()
-        share = n[rows] / total
-        if not key[0] or (share * np.log2(share / base[following[rows]])).sum() >= least_divergence:
-            own = _SMOOTH * base
-            own[following[rows]] += n[rows]
-            chances[key] = own / (total + _SMOOTH)
-
-    states = set(chances)
-    for length, value in chances:  # the walk reaches a context through its beginnings and their suffixes
-        while length:
-            length, value = length - 1, value >> _BITS
-            states.add((length, value))
-    for key in list(states):
-        while key[0]:
-            key = shorter(*key)
-            states.add(key)
-    ordered = sorted(states)
-    index = {key: k for k, key in enumerate(ordered)}
-    moves, logs = np.zeros((len(ordered), width), np.int32), np.empty((len(ordered), width), np.float32)
-    children: dict[tuple[int, int], list[tuple[int, int]]] = {}
-    for length, value in ordered:
-        if length:
-            children.setdefault((length - 1, value >> _BITS), []).append((value & ((1 << _BITS) - 1), index[length, value]))
-    for k, key in enumerate(ordered):
-        if key[0]:
-            moves[k] = moves[index[shorter(*key)]]
-        for symbol, state in children.get(key, []):
-            moves[k, symbol] = state
-        logs[k] = np.log10(chances[kept_suffix(key)])
-    moves[:, END] = index.get((1, END), 0)
-    return Tree(moves, logs, index.get((1, END), 0))
-
-
-def symbol_logs(data: np.ndarray, tree: Tree, depth: int = DEPTH) -> np.ndarray:
-    """log10 probability of each symbol, given those before it in its text."""
-    count = -(-len(data) // _STRETCH)
-    padded = np.full(depth + count * _STRETCH, END, np.int64)
-    padded[depth : depth + len(data)] = data
-    if not count:
-        return np.zeros(0)
-    # Many stretches are walked in step. Each begins a few symbols early, which is all that a state depends on.
-    table = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(padded, _STRETCH + depth)[::_STRETCH].T)
-    width = tree.following.shape[1]
-    moves, logs = tree.following.astype(np.int64).ravel() * width, tree.logs.ravel()
-    state, found = np.full(count, tree.start * width), np.empty((_STRETCH, count))
-    for k, now in enumerate(table):
-        if k >= depth:
-            found[k - depth] = logs[state + now]
-        state = moves[state + now]
-    return found.T.ravel()[: len(data)]
+def _before(values: np.ndarray, first: object) -> np.ndarray:
+    return np.concatenate([np.array([first], values.dtype), values[:-1]])[: len(values)]
+
+
+def levels(data: np.ndarray, frequent: list[np.ndarray]) -> Iterator[Level]:
+    """Levels by length of context, from 1 to DEPTH at most. frequent: for each level but the last, which of its keys are."""
+    sequence, often, first = mix(data), np.ones(len(data), bool), True
+    for k in range(min(DEPTH, len(frequent) + 1)):
+        context = _before(sequence, mix(np.array([_END]))[0])
+        at = np.flatnonzero(_before(often, first))
+        sequence = mix(context * _STEP + data)
+        keys, place = np.unique(sequence[at], return_inverse=True)
+        yield Level(at, context[at], keys, place)
+        if k < len(frequent):
+            often, first = np.zeros(len(data), bool), False
+            often[at] = frequent[k][place] & (data[at] != _END)
+
+
+def _steps(data: np.ndarray, single: np.ndarray, counts: list[np.ndarray], ends: int) -> Iterator[tuple[Level, np.ndarray, np.ndarray]]:
+    """Each level with the counts of its sequences and of their contexts. single: count of each symbol."""
+    last = single
+    for level, own in zip(levels(data, [n >= LEAST_COUNT for n in counts[:-1]]), counts, strict=True):
+        n, whole = own[level.place], _before(last, ends)[level.at]
+        yield level, n, whole
+        last = np.zeros(len(data), np.int64)
+        last[level.at] = n
+
+
+def _singles(data: np.ndarray, at: np.ndarray, times: np.ndarray, totals: Totals) -> tuple[np.ndarray, np.ndarray]:
+    """Count and probability of each symbol without context."""
+    single = np.full(len(data), totals.ends, np.int64)
+    single[at] = np.where(times >= LEAST_COUNT, times, totals.rare)
+    return single, (single + _SMOOTH / (totals.frequent + 2)) / (totals.words + totals.ends + _SMOOTH)
+
+
+def divergences(data: np.ndarray, single: np.ndarray, chance: np.ndarray, counts: list[np.ndarray], trained: np.ndarray, ends: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct contexts, and what these texts add to each one's count times its divergence from its suffix, in units of 1 / _UNIT bits.
+
+    The divergence is the mean, over all times that training has the context,
+    of how many bits better it predicts the next symbol than its suffix does.
+    """
+    chance, contexts, bits = chance.copy(), [np.zeros(0, np.uint64)], [np.zeros(0)]
+    for level, n, whole in _steps(data, single, counts, ends):
+        own = trained[level.at]
+        contexts.append(level.context)
+        bits.append(np.where(own, np.log2(np.maximum(n, 1) / (np.maximum(whole, 1) * chance[level.at])), 0))
+        chance[level.at] = np.where(whole >= LEAST_COUNT, (n + _SMOOTH * chance[level.at]) / (whole + _SMOOTH), chance[level.at])
+    keys, place = np.unique(np.concatenate(contexts), return_inverse=True)
+    return keys, np.rint(np.bincount(place, np.concatenate(bits), len(keys)) * _UNIT).astype(np.int64)
+
+
+def symbol_logs(data: np.ndarray, single: np.ndarray, chance: np.ndarray, counts: list[np.ndarray], keys: np.ndarray, bits: np.ndarray, ends: int) -> np.ndarray:
+    """log10 probability of each symbol, given those before it in its text. keys, bits: as of divergences, for all of training."""
+    chance = chance.copy()
+    for level, n, whole in _steps(data, single, counts, ends):
+        kept = (bits[np.searchsorted(keys, level.context)] >= LEAST_DIVERGENCE * _UNIT * whole) & (whole >= LEAST_COUNT)
+        chance[level.at] = np.where(kept, (n + _SMOOTH * chance[level.at]) / (whole + _SMOOTH), chance[level.at])
+    return np.log10(chance)
+
+
+def _frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Answers that say whether a count is LEAST_COUNT or more, instead of the count."""
+    for batch in batches:
+        often = [(np.frombuffer(x, np.int64) >= LEAST_COUNT).tobytes() for x in batch["answer"].to_pylist()]
+        yield batch.set_column(batch.schema.get_field_index("answer"), "answer", pa.array(often, pa.binary()))
+
+
+def _word_totals(table: pa.Table) -> pa.Table:
+    """Frequent words, tokens of other words and all tokens, of one range of the words that blocks ask for."""
+    joined = lambda name, kind: np.frombuffer(b"".join(table[name].to_pylist()), kind)
+    keys, place = np.unique(joined("keys", np.uint64), return_inverse=True)
+    n = np.bincount(place, joined("value", np.int64), len(keys)).astype(np.int64)
+    found = np.array([(n >= LEAST_COUNT).sum(), n[n < LEAST_COUNT].sum(), n.sum()], np.int64)
+    return pa.table({"block": pa.array([-1], pa.int32()), "range": table["range"][:1], "kind": pa.array([_TOTALS], pa.int32()), "answer": pa.array([found.tobytes()], pa.binary())})
 
 
 def score_documents(docs: DataFrame, held_out: Column, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -189,9 +152,7 @@ def score_documents(docs: DataFrame, held_out: Column, block_bytes: int = BLOCK_
     """
     checkpoint_dir(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    training = docs.where("not held_out")
-    frequent = frequent_words(training)
-    tree = grow(context_counts(training, frequent), len(frequent) + 3)
+    ends = docs.where("not held_out").count()
     rows, count = in_blocks(docs, ["doc_id", "text", "held_out"], block_bytes)
     by_block = rows.groupBy("block")
 
@@ -204,27 +165,63 @@ def score_documents(docs: DataFrame, held_out: Column, block_bytes: int = BLOCK_
         words, keys, place, trained = words_of(table)
         return ask(table["block"][0].as_py(), count, keys, np.bincount(place, trained[words.text_of_word()], len(keys)).astype(np.int64))
 
+    def said_of(said: pa.Table, kind: int, dtype: str = "i8") -> np.ndarray:
+        return answers_of(said, kind, dtype) if len(said) else np.zeros(0, dtype)
+
+    def ask_sequences(length: int):
+        def asked(table: pa.Table, said: pa.Table) -> pa.Table:
+            words, _, place, trained = words_of(table)
+            data, _ = symbols(words, said_of(said, 0, "?")[place])
+            *_, level = levels(data, [said_of(said, k, "?") for k in range(1, length)])
+            own = np.repeat(trained, np.diff(words.first) + 1)[level.at]
+            return ask(table["block"][0].as_py(), count, level.keys, np.bincount(level.place, own, len(level.keys)).astype(np.int64))
+
+        return asked
+
+    total = lambda whole, own: whole
+    questions = by_block.applyInArrow(ask_counts, QUESTIONS)
+    said = [answer(questions, "i8", total)]
+    for length in range(1, DEPTH + 1):
+        asked = by_block.cogroup(reduce(DataFrame.union, said).mapInArrow(_frequent, ANSWERS).groupBy("block")).applyInArrow(ask_sequences(length), QUESTIONS)
+        said.append(answer(asked, "i8", total, kind=length))
+    counts = reduce(DataFrame.union, [*said, questions.groupBy("range").applyInArrow(_word_totals, ANSWERS)]).checkpoint()
+    found = [np.frombuffer(r.answer, np.int64) for r in counts.where(F.col("kind") == _TOTALS).collect()]
+    totals = Totals(*(int(x) for x in np.sum([np.zeros(3, np.int64), *found], axis=0)), ends)
+    counts = counts.where(F.col("kind") != _TOTALS)
+
+    def state_of(table: pa.Table, said: pa.Table):
+        words, _, place, trained = words_of(table)
+        times = said_of(said, 0)[place]
+        data, at = symbols(words, times >= LEAST_COUNT)
+        sequences = [said_of(said, k) for k in range(1, DEPTH + 1)]
+        own = np.repeat(trained, np.diff(words.first) + 1)
+        single, chance = _singles(data, at, times, totals)
+        return words, times, data, at, (data, single, chance, sequences), own
+
+    def ask_divergences(table: pa.Table, said: pa.Table) -> pa.Table:
+        *_, state, own = state_of(table, said)
+        return ask(table["block"][0].as_py(), count, *divergences(*state, own, ends))
+
     def score(table: pa.Table, said: pa.Table) -> pa.Table:
-        words, keys, place, _ = words_of(table)
-        times = (answers_of(said, 0, "i8") if len(said) else np.zeros(0, np.int64))[place]
-        data, at = symbols(words, frequent)
-        rare, known = data[at] == len(frequent) + 2, times > 0
+        words, times, data, at, state, own = state_of(table, said)
+        keys, _ = divergences(*state, own, ends)
+        rare, known = data[at] == _RARE, times > 0
         some = np.maximum(times, 1)
         sums = lambda values: np.diff(np.concatenate([[0], np.cumsum(values)])[words.first])
         whole = lambda values: pa.array(sums(values.astype(np.int64)), pa.int64())
-        tree_logs = np.add.reduceat(symbol_logs(data, tree), words.first[:-1] + np.arange(len(table))) if len(table) else np.zeros(0)
+        tree_logs = np.add.reduceat(symbol_logs(*state, keys, said_of(said, _DIVERGENCE), ends), words.first[:-1] + np.arange(len(table))) if len(table) else np.zeros(0)
         return pa.table({
             "doc_id": table["doc_id"], "held_out": table["held_out"], "n_tokens": pa.array(np.diff(words.first) + 1, pa.int64()),
             "n_known": whole(known), "logs": sums(np.log10(times + 0.5)), "types": sums(known / some), "tree": tree_logs,
             "rare": whole(rare), "rare_logs": sums(np.where(rare, np.log10(some), 0)), "rare_once": whole(rare & (times == 1)), "rare_new": whole(rare & ~known),
         })
 
-    counts = answer(by_block.applyInArrow(ask_counts, QUESTIONS), "i8", lambda total, own: total)
-    scored = by_block.cogroup(counts.groupBy("block")).applyInArrow(score, _SCORED).checkpoint()
+    bits = answer(by_block.cogroup(counts.groupBy("block")).applyInArrow(ask_divergences, QUESTIONS), "i8", total, kind=_DIVERGENCE)
+    scored = by_block.cogroup(counts.union(bits).groupBy("block")).applyInArrow(score, _SCORED).checkpoint()
     # Each training token adds 1 / (its count) to the number of distinct words.
-    sums = scored.where("not held_out").agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("n_tokens", "types", "rare", "rare_once")], F.count("*").alias("ends")).first()
-    total, ends = int(sums.n_tokens), int(sums.ends)
-    base = F.col("logs") + math.log10(ends + 0.5) - F.col("n_tokens") * math.log10(total + 0.5 * (round(sums.types) + (ends > 0) + 1))
+    sums = scored.where("not held_out").agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("n_tokens", "types", "rare", "rare_once")]).first()
+    tokens = int(sums.n_tokens)
+    base = F.col("logs") + math.log10(ends + 0.5) - F.col("n_tokens") * math.log10(tokens + 0.5 * (round(sums.types) + (ends > 0) + 1))
     unseen = (sums.rare_once + 0.5) / (sums.rare + 1)
     rare = F.col("rare_logs") + (F.col("rare") - F.col("rare_new")) * math.log10((1 - unseen) / max(1, sums.rare)) + F.col("rare_new") * math.log10(unseen)
-    return scored.select("doc_id", "held_out", "n_tokens", (F.col("n_known") + int(ends > 0)).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"), (F.col("tree") + rare).alias("score"))
+    return scored.select("doc_id", "held_out", "n_tokens", (F.col("n_known") + int(ends > 0)).alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"), base.alias("base_score"), (F.col("tree") + rare).alias("score"))

@@ -3,14 +3,14 @@
 import math
 import os
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from callscope.llm.bpe import encode_and_decode
 from callscope.llm.language_id import codewords, predict_language, train
-from callscope.llm.suffix_tree_lm import END, count_windows, grow, score_documents, symbol_logs
+from callscope.llm.suffix_tree_lm import DEPTH, LEAST_COUNT, LEAST_DIVERGENCE, score_documents
 
 SCHEMA = "doc_id long, text string, lang string, score string, block long"
 SYLLABLES = {"aa": ["tha", "ing", "er"], "bb": ["sch", "ung", "der"], "cc": ["eau", "que", "les"], "dd": ["ción", "los", "ado"], "ee": ["szy", "nie", "prz"]}
@@ -81,45 +81,45 @@ def test_text_scores(spark):
     assert score_documents(docs.limit(0), F.lit(False)).count() == 0
 
 
-def test_symbol_chances_follow_the_longest_context():
-    import pyarrow as pa
-    rng = np.random.default_rng(4)
-    data = rng.integers(1, 6, 3000)
-    data[2::3] = data[::3]
-    data[-1] = END
-    keys, n = count_windows(data, 4)
-    rows = []
-    for size in range(5):
-        for w, c in zip(keys.tolist(), n.tolist(), strict=True):
-            if size == 0 or w >> (12 * size):
-                w &= (1 << (12 * (size + 1))) - 1
-                rows.append((size, w >> 12, w & 4095, c))
-    summed = Counter()
-    for *key, c in rows:
-        summed[tuple(key)] += c
-    table = pa.table({name: [v[k] for v in ((*key, c) for key, c in summed.items())] for k, name in enumerate(("size", "context", "next", "n"))})
-    tree = grow(table, 7, least_divergence=-1)
-    assert np.allclose((10.0 ** tree.logs).sum(1)[1:], (10.0 ** tree.logs).sum(1)[1], atol=1e-3)
-    found = symbol_logs(data, tree)
-    contexts = {(s, c) for s, c, *_ in summed}
-    chance = {}
-    def expect(key):
-        if key not in chance:
-            base = np.full(7, 1 / 6) if not key[0] else expect((key[0] - 1, key[1] & ((1 << (12 * (key[0] - 1))) - 1)))
-            own = 20.0 * base
-            for s in range(7):
-                own[s] += summed.get((*key, s), 0)
-            chance[key] = own / (sum(summed.get((*key, s), 0) for s in range(7)) + 20.0)
-        return chance[key]
-    history = [END]
-    for k, symbol in enumerate(data.tolist()):
-        size, value = 0, 0
-        for length in range(1, min(4, len(history)) + 1):
-            packed = 0
-            for s in history[-length:]:
-                packed = (packed << 12) | s
-            if (length, packed) not in contexts:
-                break
-            size, value = length, packed
-        assert abs(found[k] - math.log10(expect((size, value))[symbol])) < 1e-4
-        history = [END] if symbol == END else [*history, symbol]
+def plain_tree_logs(texts, trained):
+    """log10 probability of each text's symbols, by counting every context in plain dictionaries."""
+    often = Counter(w for own, t in zip(texts, trained, strict=True) if t for w in own)
+    rows = [["<", *(w if often[w] >= LEAST_COUNT else "?" for w in own), ">"] for own in texts]
+    after = defaultdict(Counter)
+    for row, t in zip(rows, trained, strict=True):
+        for k in range(1, len(row) if t else 0):
+            for size in range(min(DEPTH, k) + 1):
+                after[tuple(row[k - size : k])][row[k]] += 1
+    width = sum(n >= LEAST_COUNT for n in often.values()) + 2
+    def chance(context, symbol, kept=None):
+        base = chance(context[1:], symbol, kept) if context else 1 / width
+        whole = after[context].total()
+        if context and (whole < LEAST_COUNT or kept is not None and context not in kept):
+            return base
+        return (after[context][symbol] + 20 * base) / (whole + 20)
+    kept = set()
+    for context, following in list(after.items()):
+        whole = following.total()
+        if context and whole >= LEAST_COUNT and sum(n / whole * math.log2(n / whole / chance(context[1:], w)) for w, n in following.items()) >= LEAST_DIVERGENCE:
+            kept.add(context)
+    return [sum(math.log10(chance(tuple(row[max(0, k - DEPTH) : k]), row[k], kept)) for k in range(1, len(row))) for row in rows], kept
+
+
+def test_tree_equals_plain_counts_and_grows_with_the_corpus(spark):
+    rng = random.Random(6)
+    # Each phrase is well under one word in 2000, yet training has it 60 times or more.
+    phrases = [[f"p{k}a", f"p{k}b", f"p{k}c"] for k in range(900)]
+    texts = [[w for p in rng.sample(phrases, 200) for w in p] for _ in range(480)] + [["new", "p1a", "p1b", "p1c"], []]
+    docs = spark.createDataFrame([(i, " ".join(t), None, "x", 1) for i, t in enumerate(texts)], SCHEMA)
+    got = {r.doc_id: r for r in score_documents(docs, F.col("doc_id") % 6 == 1, block_bytes=300_000).collect()}
+    trained = [i % 6 != 1 for i in range(len(texts))]
+    logs, kept = plain_tree_logs(texts, trained)
+    counts = Counter(w for t, own in zip(texts, trained, strict=True) if own for w in t)
+    assert min(counts[p[0]] for p in phrases) >= LEAST_COUNT and len(kept) > 1800
+    rare = {w: n for w, n in counts.items() if n < LEAST_COUNT}
+    assert not rare or set(rare) == {"new"}
+    for i, t in enumerate(texts):
+        if "new" not in t:
+            assert abs(got[i].score - logs[i]) < 1e-6 * max(1, -logs[i])
+    held = [r for r in got.values() if r.held_out]
+    assert sum(r.score for r in held) > 0.6 * sum(r.base_score for r in held)
