@@ -123,3 +123,15 @@ def test_tree_equals_plain_counts_and_grows_with_the_corpus(spark):
             assert abs(got[i].score - logs[i]) < 1e-6 * max(1, -logs[i])
     held = [r for r in got.values() if r.held_out]
     assert sum(r.score for r in held) > 0.6 * sum(r.base_score for r in held)
+
+
+def test_word_spread_thinly_counts_by_its_total(spark):
+    rng = random.Random(9)
+    texts = [[f"w{rng.randrange(60)}" for _ in range(200)] for _ in range(600)]
+    for k in range(LEAST_COUNT):
+        texts[12 * k][100:102] = ["edge", "next"]
+    docs = spark.createDataFrame([(i, " ".join(t), None, "x", 1) for i, t in enumerate(texts)], SCHEMA)
+    logs, kept = plain_tree_logs(texts, [True] * len(texts))
+    assert ("edge",) in kept
+    for r in score_documents(docs, F.lit(False), block_bytes=100_000).collect():
+        assert abs(r.score - logs[r.doc_id]) < 1e-6 * -logs[r.doc_id]
