@@ -14,6 +14,7 @@ from callscope.llm.html_text import extract_text
 from callscope.llm.language_id import predict_language, train
 from callscope.llm.mixing import mix_sources
 from callscope.llm.near_dedup import near_duplicate_classes
+from callscope.llm.periodic_runs import collapse_runs
 from callscope.llm.quality import quality_verdicts
 from callscope.llm.substring_dedup import remove_repeated_passages
 from callscope.llm.suffix_tree_lm import score_documents
@@ -97,3 +98,20 @@ def text_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts and verdict of the quality rules for every document."""
     docs = quality_verdicts(_table(spark, tables_dir, "documents"))
     return docs.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", F.col("passed").alias("kept"), "class_distance", "word_distance")
+
+
+def repeated_runs(docs: DataFrame) -> DataFrame:
+    """Number and hash of every document's periodic runs, the run with most periods, and a hash of the text without the repeats.
+
+    Ties go to the run that starts first, then to the shorter period. The four
+    columns of the run are null for documents without one.
+    """
+    found = collapse_runs(docs)
+    times = F.transform("runs", lambda r: F.struct((r.length / r.period).alias("times"), (-r.start).alias("start"), (-r.period).alias("period"), r.length.alias("length")))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r.start, r.length, r.period))
+    top = F.array_max(times)
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-top.start).alias("start"), top.length.alias("length"), (-top.period).alias("period"),
+        F.floor(1000 * top.length / -top.period).alias("exponent_milli"),
+        F.sha2(F.concat(F.array_join(lines, "\n"), F.when(F.size("runs") > 0, "\n").otherwise("")), 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256"),
+    )
