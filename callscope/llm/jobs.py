@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from callscope.llm.blocks import in_blocks
 from callscope.llm.bpe import encode_and_decode
 from callscope.llm.exact_dedup import exact_duplicates
 from callscope.llm.html_text import extract_text
@@ -18,10 +19,12 @@ from callscope.llm.periodic_runs import collapse_runs
 from callscope.llm.quality import quality_verdicts
 from callscope.llm.substring_dedup import remove_repeated_passages
 from callscope.llm.suffix_tree_lm import score_documents
+from callscope.llm.token_alignment import align_tokens, count_links
 from callscope.llm.warc import read_archives, write_archives
 from callscope.session import checkpoint_dir
 
 TOKENIZER = "word_bpe_49k.json"
+ALIGNED = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -115,3 +118,21 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
         F.floor(1000 * top.length / -top.period).alias("exponent_milli"),
         F.sha2(F.concat(F.array_join(lines, "\n"), F.when(F.size("runs") > 0, "\n").otherwise("")), 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256"),
     )
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str, tokenizers: tuple[str, str] | None = None) -> DataFrame:
+    """How two tokenizers' tokens of every document line up, and how common their links are in the corpus.
+
+    tokenizers: a byte-level vocabulary and a SentencePiece model; by default
+    those of ALIGNED in the folder that TOKENIZER_DIR names.
+    """
+    files = tokenizers or tuple(os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ALIGNED)
+    docs = _table(spark, tables_dir, "documents")
+    return link_digests(in_blocks(docs, [F.col("doc_id").cast("long").alias("doc_id"), "text"])[0], *files)
+
+
+def link_digests(rows: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
+    """Counts of tokens, groups and links of every row (doc_id, text, block), and a hash of its groups."""
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    counted = count_links(align_tokens(rows, byte_file, piece_file).withColumn("groups", digest))
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
