@@ -18,6 +18,7 @@ from callscope.llm.near_dedup import near_duplicate_classes
 from callscope.llm.periodic_runs import collapse_runs
 from callscope.llm.quality import quality_verdicts
 from callscope.llm.substring_dedup import remove_repeated_passages
+from callscope.llm.suffix_dedup import remove_repeated_bytes
 from callscope.llm.suffix_tree_lm import score_documents
 from callscope.llm.token_alignment import align_tokens, count_links
 from callscope.llm.warc import read_archives, write_archives
@@ -136,3 +137,9 @@ def link_digests(rows: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
     counted = count_links(align_tokens(rows, byte_file, piece_file).withColumn("groups", digest))
     return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
+
+
+def unrepeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document stands anywhere else too, and a hash of the bytes left."""
+    kept = remove_repeated_bytes(_table(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
