@@ -95,19 +95,25 @@ class Suffixes(NamedTuple):
 def find_suffixes(data: np.ndarray, text: np.ndarray) -> Suffixes:
     """The suffixes from which all passages of the texts are judged. text: where each begins in data, one more entry than texts.
 
-    every and kind list them with their repeats: positions, and which of the different ones each is.
+    every and kind list them with their repeats: positions, and which of the
+    different ones each is. The order of the texts changes nothing else.
     """
     inside = np.zeros(len(data) + 1, np.int8)
     long = np.diff(text) >= LONG
     np.add.at(inside, text[:-1][long], 1)
     np.add.at(inside, text[1:][long] - LONG + 1, -1)
     inside = np.cumsum(inside, dtype=np.int8)
+    cuts = [0]
+    for start, stop in zip(text[:-1].tolist(), text[1:].tolist(), strict=True):
+        if start > cuts[-1] and stop > cuts[-1] + _SLICE:
+            cuts.append(start)
+        cuts += range(start + _SLICE, stop, _SLICE)
     found = [np.zeros((5, 0), np.uint64)]
-    for start in range(0, len(data), _SLICE):
-        begin = np.flatnonzero(inside[start : start + _SLICE])
+    for start, stop in zip(cuts, [*cuts[1:], len(data)], strict=True):
+        begin = np.flatnonzero(inside[start:stop])
         if not len(begin):
             continue
-        grams = _grams(data[start : start + _SLICE + LONG - 1])
+        grams = _grams(data[start : stop + LONG - 1])
         least = _least(grams & _HASH | np.arange(len(grams), dtype=np.uint64), LONG - GRAM + 1)
         at = (least[begin] & _PLACE).astype(np.int64)
         at = np.where(at - begin < REACH, at, at - REACH)

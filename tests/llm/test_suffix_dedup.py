@@ -3,9 +3,13 @@
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from callscope.llm.suffix_dedup import LONG, front_code, merge_runs, read_run, remove_repeated_bytes
+from callscope.llm import suffix_dedup
+from callscope.llm.suffix_dedup import LONG, find_suffixes, front_code, merge_runs, read_run, remove_repeated_bytes
+from callscope.llm.words import text_bytes
 
 SCHEMA = "doc_id long, text string, block string"
 
@@ -51,6 +55,15 @@ def test_tables_without_passages(spark, texts):
     assert [tuple(r)[1:] for r in remove_repeated_bytes(docs).orderBy("doc_id").collect()] == [((t or "").encode(), len(t or ""), 0, 0) for t in texts]
 
 
+def test_order_of_texts_changes_nothing(monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "_SLICE", 1000)
+    texts = [t for _, t in made_up_rows()]
+    found = [find_suffixes(*text_bytes(pa.array(some))) for some in (texts, texts[::-1], texts[30:] + texts[:30])]
+    for other in found[1:]:
+        for name in ("names", "first", "times", "fewest", "most"):
+            assert np.array_equal(getattr(other, name), getattr(found[0], name))
+
+
 def test_merged_runs_are_sorted():
     rng = random.Random(4)
     for runs in (0, 1, 2, 5, 8):
