@@ -12,18 +12,21 @@ from __future__ import annotations
 import os
 import threading
 import uuid
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callscope.functions.classify import sale_adherence_columns
-from callscope.operators import compare, distribution, matrix, mix, profile, reports, scorecard
+from callscope.operators import (compare, distribution, matrix, mix, outcomes, profile, reports,
+                                 scorecard)
 from callscope.operators.filters import FilterSet, apply_filters
 from callscope.operators.windows import call_date_span, default_period_bounds
 from callscope.params import BuildParams
 from callscope.plans import components as K
 from callscope.plans.call_level import agent_quartiles, build_call_table
-from callscope.plans.store import publish, read_call_table, write_call_table
+from callscope.plans.store import (VIEW_NAME, publish, read_call_table, stored_call_table,
+                                   write_call_table)
 from callscope.session import checkpoint_dir
 from callscope.sources.tables import TableSource
 
@@ -646,3 +649,122 @@ def recommendation_coverage(spark, tables_dir, p: BuildParams = BuildParams()) -
     """Pitched calls per day and model version, with the share that got usable rankings."""
     from callscope.plans.quality import recommendation_coverage as report
     return report(call_pitch_lists(spark, tables_dir, p), latest_rank_output(spark, tables_dir, p))
+
+
+# --- outcomes and comparisons --------------------------------------------------------
+
+def pitch_path_steps(spark, tables_dir, date_from=None, date_to=None) -> DataFrame:
+    """What agents pitch next after each tier, and what ends a call."""
+    return outcomes.pitch_path_steps(call_table(spark, tables_dir), date_from, date_to)
+
+
+def adherence_effect(spark, tables_dir, date_from=None, date_to=None) -> DataFrame:
+    """Whether following the top recommendation pays, agent tier and plan type held equal."""
+    return outcomes.adherence_effect(call_table(spark, tables_dir), date_from, date_to)
+
+
+def probability_calibration(spark, tables_dir, date_from=None, date_to=None) -> DataFrame:
+    """Whether the ranking model's conversion probabilities come true."""
+    return outcomes.probability_calibration(call_table(spark, tables_dir), date_from, date_to)
+
+
+def pitched_vs_sold_tier(spark, tables_dir, date_from=None, date_to=None) -> DataFrame:
+    """Tier sold, or no sale, by tier of the first pitch, in the order of the tiers."""
+    return outcomes.pitched_vs_sold_tier(call_table(spark, tables_dir), date_from, date_to).orderBy("position")
+
+
+def agent_expected_results(spark, tables_dir, date_from=None, date_to=None) -> DataFrame:
+    """Agents against what all agents get on the same kinds of calls."""
+    return outcomes.agent_expected_results(call_table(spark, tables_dir), date_from, date_to)
+
+
+def metric_change_drivers(spark, tables_dir, pre=None, post=None) -> DataFrame:
+    """Changed mix of calls against changed results, for two metrics between two ranges."""
+    ct = call_table(spark, tables_dir)
+    return outcomes.metric_change_drivers(ct, *_default_pre_post(ct, pre, post))
+
+
+def agent_leaderboard(spark, tables_dir, sort_by: str = "calls", ascending: bool = False,
+                      date_from=None, date_to=None, display_path: str | None = None) -> DataFrame:
+    """Agents with their position by a scorecard column; also writes a copy for people to read."""
+    from callscope.sources.export import export_report
+    board = scorecard.agent_leaderboard(agent_scorecard(spark, tables_dir, date_from, date_to),
+                                        sort_by, ascending)
+    export_report(board, display_path or fresh_workspace(spark, "agent_leaderboard"),
+                  order=lambda rows: scorecard.display_leaderboard(rows.orderBy("position")))
+    return board
+
+
+def points_maturity(spark, tables_dir, max_age: int = 28) -> DataFrame:
+    """How complete a week's points are by days since the call."""
+    from callscope.plans.points import points_maturity as report
+    return report(call_table(spark, tables_dir), source(spark, tables_dir).read("order_points"), max_age)
+
+
+def plan_points_drift(spark, tables_dir, report_date=None) -> DataFrame:
+    """Each plan's latest points value against the median of its sales in the four weeks before."""
+    from callscope.plans.points import plan_points_drift as report
+    s = source(spark, tables_dir)
+    return report(s.read("plan_orders"), s.read("plan_master"), s.read("order_points"), report_date)
+
+
+def catalogue_key_gaps(spark, tables_dir, p: BuildParams = BuildParams()) -> DataFrame:
+    """Pitched plan keys that the catalogue doesn't have, with the closest that it has."""
+    from callscope.plans.catalogue_gaps import catalogue_key_gaps as report
+    s = source(spark, tables_dir)
+    return report(s.read("pitch_events"), s.read("plan_master"), p)
+
+
+def raw_feed_checks(spark, tables_dir, side_path: str | None = None) -> DataFrame:
+    """Check all raw tables before a build and set rows without a usable call id aside."""
+    from callscope.plans import feed_checks
+    tables = feed_checks.open_feeds(source(spark, tables_dir))
+    feed_checks.rows_without_call(tables).write.parquet(
+        side_path or fresh_workspace(spark, "rows_without_call"))
+    return feed_checks.raw_feed_checks(tables)
+
+
+def call_attrition(spark, tables_dir, path: str | None = None,
+                   p: BuildParams = BuildParams()) -> DataFrame:
+    """Where pitched calls drop out, per week; each call's outcome is kept in a table at path."""
+    from callscope.plans.attrition import attrition_by_week, call_outcomes
+    path = path or fresh_workspace(spark, "call_outcomes")
+    call_outcomes(source(spark, tables_dir), p).write.parquet(path)
+    return attrition_by_week(spark.read.parquet(path))
+
+
+def report_refresh(spark, tables_dir, stored: str | None = None, folder: str | None = None) -> DataFrame:
+    """Compute all exported reports from a stored call table (path or published name).
+
+    Without one, a call table is built and published first.
+    """
+    from callscope.operators.refresh import refresh_reports
+    if stored is None:
+        call_table(spark, tables_dir)
+        stored = VIEW_NAME
+    return refresh_reports(stored_call_table(spark, stored), folder or fresh_workspace(spark, "reports"))
+
+
+def sales_reconciliation(spark, tables_dir, side_path: str | None = None) -> DataFrame:
+    """Agent reports, orders and points of every sale; those that disagree are also set aside."""
+    from callscope.plans.reconciliation import sales_reconciliation as report
+    s = source(spark, tables_dir)
+    sales = report(s.read("agent_call_report"), s.read("plan_orders"), s.read("order_points"))
+    sales.where(F.col("issue").isNotNull()).write.parquet(side_path or fresh_workspace(spark, "sales_issues"))
+    return sales
+
+
+def call_table_compare(spark, tables_dir, old: str | None = None, new: str | None = None,
+                       side_path: str | None = None, previous_end: str = "2026-06-21") -> DataFrame:
+    """Compare a new stored call table with the previous one (paths or published names).
+
+    A table that isn't given is built: the new one with the default window, the old
+    one up to previous_end. Added, removed and changed calls go to a side table.
+    """
+    from callscope.plans import reconciliation
+    p = BuildParams()
+    before = stored_call_table(spark, old) if old else call_table(spark, tables_dir, replace(p, end_date=previous_end))
+    after = stored_call_table(spark, new) if new else call_table(spark, tables_dir, p)
+    folder = side_path or fresh_workspace(spark, "call_table_changes")
+    reconciliation.table_changes(before, after).write.parquet(folder)
+    return reconciliation.changes_by_column(spark.read.parquet(folder), after.count())

@@ -7,13 +7,16 @@ before the shuffle, so it does not pile up in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from callscope.functions.classify import TIERS, sold
 from callscope.functions.dates import in_range
+from callscope.functions.display import money_label, number_label, pct_label
 from callscope.functions.metrics import share_pct, stack
 from callscope.operators.distribution import histogram
+from callscope.operators.ordering import numbered
 
 SCORECARD_COLUMNS = ("agent_name", "calls", "diamond_pct", "gold_pct", "silver_pct",
                      "bronze_pct", "first_pitch_cr", "overall_cr", "gcv_per_call",
@@ -41,10 +44,34 @@ def agent_scorecard(df: DataFrame, date_from=None, date_to=None,
     )
 
 
+def _order(by: str, ascending: bool) -> list[Column]:
+    key = F.col(by).asc_nulls_last() if ascending else F.col(by).desc_nulls_last()
+    return [key, F.col("agent_name").asc()]
+
+
 def sort_scorecard(card: DataFrame, by: str = "calls", ascending: bool = False) -> DataFrame:
     """Scorecard ordered by a column, nulls last either way, agent name as tie-break."""
-    key = F.col(by).asc_nulls_last() if ascending else F.col(by).desc_nulls_last()
-    return card.orderBy(key, F.col("agent_name").asc())
+    return card.orderBy(*_order(by, ascending))
+
+
+def agent_leaderboard(card: DataFrame, by: str = "calls", ascending: bool = False) -> DataFrame:
+    """Scorecard with each agent's position by a numeric column, nulls last either way."""
+    numeric = [f.name for f in card.schema.fields if isinstance(f.dataType, T.NumericType)]
+    if by not in numeric:
+        raise ValueError(f"sort_by must be one of {numeric}, got {by!r}")
+    return numbered(card, *_order(by, ascending))
+
+
+def display_leaderboard(board: DataFrame) -> DataFrame:
+    """The leaderboard as people read it: 12.3%, $1,234, 5.67, and a dash for a missing value."""
+    def label(name: str) -> Column:
+        if name.endswith(("_pct", "_cr")):
+            return pct_label(name).alias(name)
+        if name.startswith("gcv"):
+            return money_label(name, 0).alias(name)
+        return number_label(name).alias(name) if name.startswith("points") else F.col(name)
+
+    return board.select(*map(label, board.columns))
 
 
 def scorecard_summary(card: DataFrame) -> DataFrame:

@@ -7,11 +7,13 @@
 
 ``reference_sql(name)`` returns one self-contained statement over the raw
 tables (registered as views under their own names) with the default
-build parameters; report statements get the call table as a CTE.
+build parameters; report statements get the call table as a CTE. A name
+between @ signs in a statement stands for the statement of that name.
 """
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 
@@ -23,6 +25,11 @@ def _names(package: str, sub: str) -> list[str]:
     return sorted(p.name[:-4] for p in _folder(package, sub).iterdir() if p.name.endswith(".sql"))
 
 
+def _read(package: str, sub: str, name: str) -> str:
+    text = _folder(package, sub).joinpath(f"{name}.sql").read_text()
+    return re.sub(r"@(\w+)@", lambda m: f"(\n{_read(package, sub, m[1])})", text)
+
+
 def component_names() -> list[str]:
     return _names("callscope.plans", "sql")
 
@@ -37,7 +44,7 @@ def call_table_sql() -> str:
 
 def report_body(name: str) -> str:
     """The report statement over the view ``call_level``."""
-    return _folder("callscope.operators", "sql").joinpath(f"{name}.sql").read_text()
+    return _read("callscope.operators", "sql", name)
 
 
 # Streaming jobs whose final state equals a batch component.
@@ -62,7 +69,7 @@ def reference_sql(name: str) -> str:
     if name == "rank_outputs_stream_latest":
         return rank_stream_sql()
     if name in component_names():
-        return _folder("callscope.plans", "sql").joinpath(f"{name}.sql").read_text()
+        return _read("callscope.plans", "sql", name)
     return (f"WITH call_level AS (\n{call_table_sql()}\n)\n"
             f"SELECT * FROM (\n{report_body(name)}\n) AS result")
 

@@ -8,9 +8,11 @@ readers get partition pruning on date filters plus column pruning.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from callscope.sources.schemas import CALL_TABLE_COLUMNS, CALL_TABLE_SCHEMA
+from callscope.sources.tables import require_columns
 
 VIEW_NAME = "call_level"
 
@@ -38,6 +40,26 @@ def read_call_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(CALL_TABLE_SCHEMA).parquet(path).select(*CALL_TABLE_COLUMNS)
 
 
+class NoCallTableError(FileNotFoundError):
+    """There is no stored call table where one was expected."""
+
+
+def stored_call_table(spark: SparkSession, where: str) -> DataFrame:
+    """A call table stored earlier, by its published name or its folder."""
+    try:
+        if where.replace(".", "").isidentifier() and spark.catalog.tableExists(where):
+            found = spark.table(where)
+        else:
+            found = spark.read.parquet(where)
+    except AnalysisException as e:
+        if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        raise NoCallTableError(f"no stored call table: {where!r} is neither a published name "
+                               "nor a folder with one; build and write it first") from e
+    require_columns(found, CALL_TABLE_COLUMNS, where)
+    return found.select(*CALL_TABLE_COLUMNS)
+
+
 def publish(df: DataFrame, name: str = VIEW_NAME) -> DataFrame:
     """Register the table under a stable name for SQL use."""
     df.createOrReplaceTempView(name)

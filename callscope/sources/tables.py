@@ -42,19 +42,25 @@ def resolve_column(df: DataFrame, candidates, required: bool = True):
     return None
 
 
-def conform(df: DataFrame, name: str) -> DataFrame:
-    """Check required columns of raw table ``name`` and cast to the declared types.
-
-    A declared column delivered under another known name (see
-    COLUMN_CANDIDATES) is read under the declared name; declared optional
-    columns that are absent become typed nulls.
-    """
-    schema = RAW_SCHEMAS[name]
+def with_declared_names(df: DataFrame, name: str) -> DataFrame:
+    """Raw table ``name`` with columns delivered under another known name (see
+    COLUMN_CANDIDATES) renamed to the declared one."""
     for declared, others in COLUMN_CANDIDATES.get(name, {}).items():
         if declared not in df.columns:
             found = resolve_column(df, others, required=False)
             if found is not None:
                 df = df.withColumnRenamed(found, declared)
+    return df
+
+
+def conform(df: DataFrame, name: str) -> DataFrame:
+    """Check required columns of raw table ``name`` and cast to the declared types.
+
+    Columns are read under their declared names; declared optional columns
+    that are absent become typed nulls.
+    """
+    schema = RAW_SCHEMAS[name]
+    df = with_declared_names(df, name)
     require_columns(df, REQUIRED_COLUMNS[name], name)
     cols = []
     for f in schema.fields:
