@@ -103,7 +103,7 @@ def _signed(docs: DataFrame, block_bytes: int) -> DataFrame:
     def ask_frequencies(table: pa.Table) -> pa.Table:
         words = split_words(table["text"])
         keys, texts = np.unique(np.concatenate([_shingles(words)[1], _nodes(words).view(np.uint64)]), return_counts=True)
-        return ask(table["block"][0].as_py(), count, keys, texts.astype(np.uint32), short=True)
+        return ask(table["block"][0].as_py(), count, keys, texts.astype(np.uint32), bits=32)
 
     def rarity(texts: np.ndarray, own: np.ndarray | None) -> np.ndarray:
         """255: in one text only; else from 254 down, with the logarithm of the document frequency."""
@@ -145,7 +145,7 @@ def _signed(docs: DataFrame, block_bytes: int) -> DataFrame:
             "total": total.astype(float), "levels": pa.array([*levels.astype(float)], pa.list_(pa.float64())), "rarity": rarity / np.maximum(total, 1),
         })
 
-    frequencies = answer(by_block.applyInArrow(ask_frequencies, QUESTIONS), "u4", rarity, short=True)
+    frequencies = answer(by_block.applyInArrow(ask_frequencies, QUESTIONS), "u4", rarity, bits=32)
     return by_block.cogroup(frequencies.groupBy("block")).applyInArrow(sign, _SIGNED)
 
 

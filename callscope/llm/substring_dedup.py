@@ -82,7 +82,7 @@ def remove_repeated_passages(docs: DataFrame, block_bytes: int = BLOCK_BYTES) ->
 
     def ask_anchors(table: pa.Table) -> pa.Table:
         _, _, keys, texts = _sorted_anchors(split_words(table["text"]))
-        return ask(table["block"][0].as_py(), count, keys, texts, short=True)
+        return ask(table["block"][0].as_py(), count, keys, texts, bits=32)
 
     def ask_windows(table: pa.Table, said: pa.Table) -> pa.Table:
         if not len(table) or not len(said):
@@ -107,7 +107,7 @@ def remove_repeated_passages(docs: DataFrame, block_bytes: int = BLOCK_BYTES) ->
             texts.append(b" ".join(own if not n else [w for w, x in zip(own, gone[first:last].tolist(), strict=True) if not x]).decode())
         return pa.table({"doc_id": table["doc_id"].cast(pa.int64()), "text": pa.array(texts, pa.string()), "n_words": pa.array(np.diff(words.first), pa.int64()), "n_removed": pa.array(removed, pa.int64())})
 
-    shared = answer(by_block.applyInArrow(ask_anchors, QUESTIONS), "u1", lambda texts, own: (texts > 1).astype(np.uint8), short=True)
+    shared = answer(by_block.applyInArrow(ask_anchors, QUESTIONS), "u1", lambda texts, own: (texts > 1).astype(np.uint8), bits=32)
     windows = by_block.cogroup(shared.groupBy("block")).applyInArrow(ask_windows, QUESTIONS)
     earlier = answer(windows, "i8", lambda least, own: (least < own).astype(np.uint8), combine="minimum", kind=1)
     return by_block.cogroup(shared.unionByName(earlier).groupBy("block")).applyInArrow(keep, "doc_id long, text string, n_words long, n_removed long")

@@ -240,7 +240,7 @@ def remove_repeated_bytes(docs: DataFrame, block_bytes: int = BLOCK_BYTES, crowd
     def ask_names(table: pa.Table) -> pa.Table:
         found = find_suffixes(*text_bytes(table["text"]))
         number = np.add.reduceat(np.minimum(found.times, 2), found.first) if len(found.first) else found.first
-        return ask(table["block"][0].as_py(), count, found.names, number.astype(np.uint32), short=True)
+        return ask(table["block"][0].as_py(), count, found.names, number.astype(np.uint32), bits=32)
 
     def send_runs(table: pa.Table, said: pa.Table) -> pa.Table:
         if not len(table) or not len(said):
@@ -322,7 +322,7 @@ def remove_repeated_bytes(docs: DataFrame, block_bytes: int = BLOCK_BYTES, crowd
         numbers = {"n_bytes": np.diff(text), "n_removed": total(gone), "n_spans": total(first)}
         return pa.table({"doc_id": table["doc_id"].cast(pa.int64()), "kept": left.cast(pa.binary())} | {k: pa.array(v, pa.int64()) for k, v in numbers.items()})
 
-    names = answer(by_block.applyInArrow(ask_names, QUESTIONS), "u4", lambda number, own: ((number > 1) + (number > crowd)).astype(np.uint8), short=True)
+    names = answer(by_block.applyInArrow(ask_names, QUESTIONS), "u4", lambda number, own: ((number > 1) + (number > crowd)).astype(np.uint8), bits=32)
     runs = by_block.cogroup(names.groupBy("block")).applyInArrow(send_runs, _RUNS_DDL)
     passages = by_block.cogroup(names.groupBy("block")).applyInArrow(ask_crowded, QUESTIONS)
     said = names.unionByName(runs.groupBy("range").applyInArrow(merge, ANSWERS)).unionByName(answer(passages, "u4", lambda number, own: (number > 1).astype(np.uint8), kind=2))

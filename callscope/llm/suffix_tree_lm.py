@@ -10,9 +10,9 @@ own count; words that training doesn't have are one word together, as likely
 as a word seen once.
 
 The tree grows with the corpus, so it is nowhere in one piece: the counts of
-words and sequences are gathered and looked up block by block, one length
-after the other. A sequence is only counted if all but its last symbol is a
-frequent context.
+words and sequences are gathered and looked up block by block, shorter ones
+first. A sequence is only counted if what is known by then allows that all but
+its last symbol is a frequent context.
 """
 
 from __future__ import annotations
@@ -27,11 +27,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callscope.llm.blocks import ANSWERS, BLOCK_BYTES, QUESTIONS, answer, answers_of, ask, in_blocks
+from callscope.llm.blocks import ANSWERS, BLOCK_BYTES, QUESTIONS, answer, answers_of, ask, dealt, distinct, in_blocks, joined, joined_keys, pack
 from callscope.llm.words import Words, mix, split_words
 from callscope.session import checkpoint_dir
 
 DEPTH, LEAST_COUNT, LEAST_DIVERGENCE = 4, 50, 0.002
+#: Sequences after contexts of up to this length are counted one length after the other, all longer ones together.
+SINGLY = 2
+#: Bits sent of a sequence's hash beyond its range. One sequence in a million or fewer shares them with another one.
+KEY_BITS = 40
 _END, _RARE, _STEP = np.uint64(1), np.uint64(2), np.uint64(0xD6E8FEB86659FD93)
 _SMOOTH, _UNIT = 20.0, 1 << 20
 _DIVERGENCE, _TOTALS = DEPTH + 1, DEPTH + 2
@@ -69,23 +73,30 @@ def _before(values: np.ndarray, first: object) -> np.ndarray:
 
 
 def levels(data: np.ndarray, frequent: list[np.ndarray]) -> Iterator[Level]:
-    """Levels by length of context, from 1 to DEPTH at most. frequent: for each level but the last, which of its keys are."""
+    """Levels by length of context, from 1 to the next that isn't known; after SINGLY, to DEPTH. frequent: for each known level, which of its keys are."""
     sequence, often, first = mix(data), np.ones(len(data), bool), True
-    for k in range(min(DEPTH, len(frequent) + 1)):
+    for k in range(len(frequent) + 1 if len(frequent) < SINGLY else DEPTH):
         context = _before(sequence, mix(np.array([_END]))[0])
-        at = np.flatnonzero(_before(often, first))
+        at = np.flatnonzero(_before(often, first)).astype(np.int32)
         sequence = mix(context * _STEP + data)
-        keys, place = np.unique(sequence[at], return_inverse=True)
+        keys, place = distinct(sequence[at])
         yield Level(at, context[at], keys, place)
+        often, first = np.zeros(len(data), bool), False
+        often[at] = data[at] != _END
         if k < len(frequent):
-            often, first = np.zeros(len(data), bool), False
-            often[at] = frequent[k][place] & (data[at] != _END)
+            often[at] &= frequent[k][place]
+
+
+def together(found: list[Level]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys of some levels, and the place of each level's keys among them, in a row."""
+    return distinct(np.concatenate([level.keys for level in found]))
 
 
 def _steps(data: np.ndarray, single: np.ndarray, counts: list[np.ndarray], ends: int) -> Iterator[tuple[Level, np.ndarray, np.ndarray]]:
-    """Each level with the counts of its sequences and of their contexts. single: count of each symbol."""
-    last = single
-    for level, own in zip(levels(data, [n >= LEAST_COUNT for n in counts[:-1]]), counts, strict=True):
+    """Each level with the counts of its sequences and of their contexts. single: count of each symbol; counts: the last ones are those of `together`."""
+    last, found = single, [*levels(data, [n >= LEAST_COUNT for n in counts[:-1]])]
+    longer = np.split(counts[-1][together(found[SINGLY:])[1]], np.cumsum([len(level.keys) for level in found[SINGLY:-1]]))
+    for level, own in zip(found, [*counts[:-1], *longer], strict=True):
         n, whole = own[level.place], _before(last, ends)[level.at]
         yield level, n, whole
         last = np.zeros(len(data), np.int64)
@@ -99,45 +110,50 @@ def _singles(data: np.ndarray, at: np.ndarray, times: np.ndarray, totals: Totals
     return single, (single + _SMOOTH / (totals.frequent + 2)) / (totals.words + totals.ends + _SMOOTH)
 
 
+def _contexts(steps: list[tuple[Level, np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct frequent contexts of all levels, and the place of each level's frequent contexts among them, in a row."""
+    return distinct(np.concatenate([np.zeros(0, np.uint64), *(level.context[whole >= LEAST_COUNT] for level, _, whole in steps)]))
+
+
 def divergences(data: np.ndarray, single: np.ndarray, chance: np.ndarray, counts: list[np.ndarray], trained: np.ndarray, ends: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct contexts, and what these texts add to each one's count times its divergence from its suffix, in units of 1 / _UNIT bits.
 
     The divergence is the mean, over all times that training has the context,
     of how many bits better it predicts the next symbol than its suffix does.
     """
-    chance, contexts, bits = chance.copy(), [np.zeros(0, np.uint64)], [np.zeros(0)]
-    for level, n, whole in _steps(data, single, counts, ends):
-        own = trained[level.at]
-        contexts.append(level.context)
-        bits.append(np.where(own, np.log2(np.maximum(n, 1) / (np.maximum(whole, 1) * chance[level.at])), 0))
-        chance[level.at] = np.where(whole >= LEAST_COUNT, (n + _SMOOTH * chance[level.at]) / (whole + _SMOOTH), chance[level.at])
-    keys, place = np.unique(np.concatenate(contexts), return_inverse=True)
+    chance, bits, steps = chance.copy(), [np.zeros(0)], [*_steps(data, single, counts, ends)]
+    for level, n, whole in steps:
+        often = whole >= LEAST_COUNT
+        at, n, whole = level.at[often], n[often], whole[often]
+        bits.append(np.where(trained[at], np.log2(np.maximum(n, 1) / (whole * chance[at])), 0))
+        chance[at] = (n + _SMOOTH * chance[at]) / (whole + _SMOOTH)
+    keys, place = _contexts(steps)
     return keys, np.rint(np.bincount(place, np.concatenate(bits), len(keys)) * _UNIT).astype(np.int64)
 
 
-def symbol_logs(data: np.ndarray, single: np.ndarray, chance: np.ndarray, counts: list[np.ndarray], keys: np.ndarray, bits: np.ndarray, ends: int) -> np.ndarray:
-    """log10 probability of each symbol, given those before it in its text. keys, bits: as of divergences, for all of training."""
-    chance = chance.copy()
-    for level, n, whole in _steps(data, single, counts, ends):
-        kept = (bits[np.searchsorted(keys, level.context)] >= LEAST_DIVERGENCE * _UNIT * whole) & (whole >= LEAST_COUNT)
-        chance[level.at] = np.where(kept, (n + _SMOOTH * chance[level.at]) / (whole + _SMOOTH), chance[level.at])
+def symbol_logs(data: np.ndarray, single: np.ndarray, chance: np.ndarray, counts: list[np.ndarray], bits: np.ndarray, ends: int) -> np.ndarray:
+    """log10 probability of each symbol, given those before it in its text. bits: as of divergences, for all of training."""
+    chance, steps = chance.copy(), [*_steps(data, single, counts, ends)]
+    bits, done = bits[_contexts(steps)[1]], 0
+    for level, n, whole in steps:
+        kept = np.flatnonzero(whole >= LEAST_COUNT)
+        own, done = bits[done : done + len(kept)], done + len(kept)
+        kept = kept[own >= LEAST_DIVERGENCE * _UNIT * whole[kept]]
+        at = level.at[kept]
+        chance[at] = (n[kept] + _SMOOTH * chance[at]) / (whole[kept] + _SMOOTH)
     return np.log10(chance)
 
 
-def _frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Answers that say whether a count is LEAST_COUNT or more, instead of the count."""
-    for batch in batches:
-        often = [(np.frombuffer(x, np.int64) >= LEAST_COUNT).tobytes() for x in batch["answer"].to_pylist()]
-        yield batch.set_column(batch.schema.get_field_index("answer"), "answer", pa.array(often, pa.binary()))
-
-
 def _word_totals(table: pa.Table) -> pa.Table:
     """Frequent words, tokens of other words and all tokens, of one range of the words that blocks ask for."""
-    joined = lambda name, kind: np.frombuffer(b"".join(table[name].to_pylist()), kind)
-    keys, place = np.unique(joined("keys", np.uint64), return_inverse=True)
-    n = np.bincount(place, joined("value", np.int64), len(keys)).astype(np.int64)
+    keys, place = distinct(joined_keys(table["keys"].to_pylist()))
+    n = np.bincount(place, joined(table["value"].to_pylist(), np.int64), len(keys)).astype(np.int64)
     found = np.array([(n >= LEAST_COUNT).sum(), n[n < LEAST_COUNT].sum(), n.sum()], np.int64)
-    return pa.table({"block": pa.array([-1], pa.int32()), "range": table["range"][:1], "kind": pa.array([_TOTALS], pa.int32()), "answer": pa.array([found.tobytes()], pa.binary())})
+    return _same_answer(found, [-1], _TOTALS)
+
+
+def _same_answer(values: np.ndarray, blocks: list[int] | range, kind: int) -> pa.Table:
+    return pa.table({"block": pa.array(blocks, pa.int32()), "range": pa.array([0] * len(blocks), pa.int32()), "kind": pa.array([kind] * len(blocks), pa.int32()), "answer": pa.array([pack(values)] * len(blocks), pa.binary())})
 
 
 def score_documents(docs: DataFrame, held_out: Column, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -154,11 +170,11 @@ def score_documents(docs: DataFrame, held_out: Column, block_bytes: int = BLOCK_
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     ends = docs.where("not held_out").count()
     rows, count = in_blocks(docs, ["doc_id", "text", "held_out"], block_bytes)
-    by_block = rows.groupBy("block")
+    by_block = dealt(rows).groupBy("block")
 
     def words_of(table: pa.Table) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
         words = split_words(table["text"], lower=True)
-        keys, place = np.unique(words.hashes, return_inverse=True)
+        keys, place = distinct(words.hashes)
         return words, keys, place, ~table["held_out"].to_numpy().astype(bool)
 
     def ask_counts(table: pa.Table) -> pa.Table:
@@ -171,52 +187,55 @@ def score_documents(docs: DataFrame, held_out: Column, block_bytes: int = BLOCK_
     def ask_sequences(length: int):
         def asked(table: pa.Table, said: pa.Table) -> pa.Table:
             words, _, place, trained = words_of(table)
-            data, _ = symbols(words, said_of(said, 0, "?")[place])
-            *_, level = levels(data, [said_of(said, k, "?") for k in range(1, length)])
-            own = np.repeat(trained, np.diff(words.first) + 1)[level.at]
-            return ask(table["block"][0].as_py(), count, level.keys, np.bincount(level.place, own, len(level.keys)).astype(np.int64))
+            data, _ = symbols(words, (said_of(said, 0) >= LEAST_COUNT)[place])
+            new = [*levels(data, [said_of(said, k) >= LEAST_COUNT for k in range(1, length)])][length - 1 :]
+            own = np.repeat(trained, np.diff(words.first) + 1)
+            keys, place = together(new)
+            times = np.concatenate([np.bincount(level.place, own[level.at], len(level.keys)) for level in new])
+            return ask(table["block"][0].as_py(), count, keys, np.bincount(place, times, len(keys)).astype(np.int64), bits=KEY_BITS)
 
         return asked
 
+    def tell_all(table: pa.Table) -> pa.Table:
+        return _same_answer(joined(table["answer"].to_pylist(), np.int64).reshape(-1, 3).sum(0), range(count), _TOTALS)
+
     total = lambda whole, own: whole
     questions = by_block.applyInArrow(ask_counts, QUESTIONS)
-    said = [answer(questions, "i8", total)]
-    for length in range(1, DEPTH + 1):
-        asked = by_block.cogroup(reduce(DataFrame.union, said).mapInArrow(_frequent, ANSWERS).groupBy("block")).applyInArrow(ask_sequences(length), QUESTIONS)
-        said.append(answer(asked, "i8", total, kind=length))
-    counts = reduce(DataFrame.union, [*said, questions.groupBy("range").applyInArrow(_word_totals, ANSWERS)]).checkpoint()
-    found = [np.frombuffer(r.answer, np.int64) for r in counts.where(F.col("kind") == _TOTALS).collect()]
-    totals = Totals(*(int(x) for x in np.sum([np.zeros(3, np.int64), *found], axis=0)), ends)
-    counts = counts.where(F.col("kind") != _TOTALS)
+    said = [dealt(answer(questions, "i8", total))]
+    for length in range(1, SINGLY + 2):
+        asked = by_block.cogroup(reduce(DataFrame.union, said).groupBy("block")).applyInArrow(ask_sequences(length), QUESTIONS)
+        said.append(dealt(answer(asked, "i8", total, kind=length, bits=KEY_BITS)))
+    totals = questions.groupBy("range").applyInArrow(_word_totals, ANSWERS).groupBy("block").applyInArrow(tell_all, ANSWERS)
+    counts = reduce(DataFrame.union, [*said, dealt(totals)])
 
     def state_of(table: pa.Table, said: pa.Table):
         words, _, place, trained = words_of(table)
         times = said_of(said, 0)[place]
         data, at = symbols(words, times >= LEAST_COUNT)
-        sequences = [said_of(said, k) for k in range(1, DEPTH + 1)]
+        sequences = [said_of(said, k) for k in range(1, SINGLY + 2)]
         own = np.repeat(trained, np.diff(words.first) + 1)
-        single, chance = _singles(data, at, times, totals)
+        frequent, rare, tokens = said_of(said, _TOTALS).tolist() or (0, 0, 0)
+        single, chance = _singles(data, at, times, Totals(frequent, rare, tokens, ends))
         return words, times, data, at, (data, single, chance, sequences), own
 
     def ask_divergences(table: pa.Table, said: pa.Table) -> pa.Table:
         *_, state, own = state_of(table, said)
-        return ask(table["block"][0].as_py(), count, *divergences(*state, own, ends))
+        return ask(table["block"][0].as_py(), count, *divergences(*state, own, ends), bits=KEY_BITS)
 
     def score(table: pa.Table, said: pa.Table) -> pa.Table:
-        words, times, data, at, state, own = state_of(table, said)
-        keys, _ = divergences(*state, own, ends)
+        words, times, data, at, state, _ = state_of(table, said)
         rare, known = data[at] == _RARE, times > 0
         some = np.maximum(times, 1)
         sums = lambda values: np.diff(np.concatenate([[0], np.cumsum(values)])[words.first])
         whole = lambda values: pa.array(sums(values.astype(np.int64)), pa.int64())
-        tree_logs = np.add.reduceat(symbol_logs(*state, keys, said_of(said, _DIVERGENCE), ends), words.first[:-1] + np.arange(len(table))) if len(table) else np.zeros(0)
+        tree_logs = np.add.reduceat(symbol_logs(*state, said_of(said, _DIVERGENCE), ends), words.first[:-1] + np.arange(len(table))) if len(table) else np.zeros(0)
         return pa.table({
             "doc_id": table["doc_id"], "held_out": table["held_out"], "n_tokens": pa.array(np.diff(words.first) + 1, pa.int64()),
             "n_known": whole(known), "logs": sums(np.log10(times + 0.5)), "types": sums(known / some), "tree": tree_logs,
             "rare": whole(rare), "rare_logs": sums(np.where(rare, np.log10(some), 0)), "rare_once": whole(rare & (times == 1)), "rare_new": whole(rare & ~known),
         })
 
-    bits = answer(by_block.cogroup(counts.groupBy("block")).applyInArrow(ask_divergences, QUESTIONS), "i8", total, kind=_DIVERGENCE)
+    bits = dealt(answer(by_block.cogroup(counts.groupBy("block")).applyInArrow(ask_divergences, QUESTIONS), "i8", total, kind=_DIVERGENCE, bits=KEY_BITS))
     scored = by_block.cogroup(counts.union(bits).groupBy("block")).applyInArrow(score, _SCORED).checkpoint()
     # Each training token adds 1 / (its count) to the number of distinct words.
     sums = scored.where("not held_out").agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("n_tokens", "types", "rare", "rare_once")]).first()

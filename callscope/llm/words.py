@@ -23,6 +23,7 @@ _LOWER = np.arange(256)
 _LOWER[65:91] += 32
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _STEPS = {1: np.uint64(0xD6E8FEB86659FD93), 2: np.uint64(0xA0761D6478BD642F)}
+_BACK = np.uint64(pow(int(_STEPS[1]), -1, 1 << 64))
 _SLICE = 200_000
 
 
@@ -78,15 +79,16 @@ def split_words(texts: pa.ChunkedArray | pa.Array, lower: bool = False) -> Words
     begin, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
     codes = _BYTE_CODES[_LOWER] if lower else _BYTE_CODES
     hashes = np.empty(len(begin), np.uint64)
-    powers = np.cumprod(np.full(256, _STEPS[1]))
+    powers = back = np.zeros(0, np.uint64)
     for i in range(0, len(begin), _SLICE):
         b = begin[i : i + _SLICE]
         stop = end[min(i + _SLICE, len(begin)) - 1]
-        place = np.arange(b[0], stop) - np.repeat(b, np.diff(np.append(b, stop)))
-        longest = int(place.max()) + 1
-        if longest > len(powers):
-            powers = np.cumprod(np.full(longest, _STEPS[1]))
-        hashes[i : i + _SLICE] = np.add.reduceat(codes[data[b[0] : stop]] * powers[place], b - b[0])
+        if stop - b[0] > len(powers):
+            powers, back = (np.cumprod(np.full(stop - b[0], x)) for x in (_STEPS[1], _BACK))
+        # Powers count from the slice's start; those before the word are taken back.
+        sums = np.add.reduceat(codes[data[b[0] : stop]] * powers[: stop - b[0]], b - b[0])
+        sums[1:] *= back[b[1:] - b[0] - 1]
+        hashes[i : i + _SLICE] = sums
     hashes = mix(hashes + (end - begin).astype(np.uint64) * _BASE)
     return Words(hashes, begin, end, np.searchsorted(begin, at))
 
