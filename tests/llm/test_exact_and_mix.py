@@ -5,7 +5,7 @@ import random
 from collections import Counter, defaultdict
 
 from callscope.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
-from callscope.llm.mixing import mix_sources, mixed_documents
+from callscope.llm.mixing import apportion, mix_sources, mixed_documents
 
 SCHEMA = "doc_id long, text string, source string, hash string, shard long"
 LOWER = {c: c + 32 for c in range(65, 91)}
@@ -71,3 +71,23 @@ def test_mix_meets_targets(spark):
     assert mixed.columns == docs.columns
     assert abs(sum(len(r.text.split()) for r in mixed.collect()) / (1.5 * sum(sizes.values())) - 1) < 0.02
     assert mix_sources(docs.limit(0)).count() == 0
+
+
+def test_seats_equal_plain_apportionment(spark):
+    rng = random.Random(7)
+    groups = {"few": (7, [5, 5, 5, 1, 0, 3]), "none": (0, [1, 2]), "hot": (1000, [5000, *[1] * 300, *[7] * 90]), "even": (10, [1] * 17), "empty": (3, [0, 0])}
+    groups |= {f"g{k}": (rng.randint(1, 400), [rng.randint(0, 60) ** 2 for _ in range(rng.randint(1, 40))]) for k in range(30)}
+    rows = [(g, k if k else None, float(v), seats) for g, (seats, votes) in groups.items() for k, v in enumerate(votes)]
+    got = {(r.g, r.k): r.quota for r in apportion(spark.createDataFrame(rows, "g string, k int, v double, seats long"), "g", "k", "v", "seats").collect()}
+    for g, (seats, votes) in groups.items():
+        own = [0] * len(votes)
+        for _ in range(seats if any(votes) else 0):
+            own[max(range(len(votes)), key=lambda k: (votes[k] / (2 * own[k] + 1), k != 0, -k))] += 1
+        assert [got[g, k if k else None] for k in range(len(votes))] == own
+
+
+def test_rare_source_meets_its_target(spark):
+    rows = [(k, "w " * 40, "hot" if k % 100 else "rare") for k in range(40_000)]
+    docs = spark.createDataFrame([(*r, "x", 1) for r in rows], SCHEMA)
+    got = mix_sources(docs, shard_rows=100).groupBy("source").agg({"taken": "sum", "target": "max"}).collect()
+    assert len(got) == 2 and all(abs(r["sum(taken)"] / r["max(target)"] - 1) < 0.02 for r in got)
