@@ -30,6 +30,32 @@ def test_main_text():
     assert main_text("<div>" * 3000 + "deep, text." + "</div>" * 3000) == "deep, text."
 
 
+BODY = """<h1>On rivers</h1><p>Rivers carry water, silt and stories. They bend, they flood, and they feed the plains below.</p>
+<table><tr><td>Length</td><td>1200 km</td></tr></table><p>Some run dry in summer, but most do not. That is what the old maps say, at least.</p>
+<blockquote><a href="x">All rivers run into the sea, yet the sea is not full.</a></blockquote><ul><li><a href="a">A survey of maps</a></li><li><a href="b">Notes on silt</a></li></ul>"""
+TEXT = """On rivers
+Rivers carry water, silt and stories. They bend, they flood, and they feed the plains below.
+Length
+1200 km
+Some run dry in summer, but most do not. That is what the old maps say, at least.
+All rivers run into the sea, yet the sea is not full.
+A survey of maps
+Notes on silt"""
+
+
+def test_names_that_only_mention_other_parts():
+    around = '<div class="site-nav"><a href="/">Home</a> <a href="/b">Rivers, lakes and seas</a></div>{}<div class="comment-list"><p>I liked this, thank you. More of it, please!</p></div><div class="main-footer">Imprint, terms.</div>'
+    for name in ("layout-with-sidebar", "page-with-comments", "post share-enabled", "content search-result", "content"):
+        assert main_text(f"<html><body>{around.format(f'<div class={chr(34)}{name}{chr(34)}>{BODY}</div>')}</body></html>") == TEXT
+        assert main_text(f'<body><div class="{name}"><div class="text">{BODY}</div><div class="related-links"><a href="x">Seas, and more of them</a></div></div></body>') == TEXT
+
+
+def test_article_elements_of_other_stories():
+    teaser = '<article class="card"><h2>On lakes</h2><p>Lakes are still, mostly. Read on.</p></article>'
+    for page in (f'<div class="story">{BODY}</div>{teaser}', f"{teaser}<main><div>{BODY}</div></main>", f"<main><article>{BODY}</article></main><p>Best site, ever.</p>"):
+        assert main_text(f"<body><header><p>The site of sites, since 1999.</p></header>{page}</body>") == TEXT
+
+
 def test_extract_text(spark):
     rows = [(1, "u", PAGE, "x", 1), (1, "u", PAGE, "x", 1), (None, None, None, None, None), (2, "v", "", "x", 1)]
     got = extract_text(spark.createDataFrame(rows, SCHEMA)).collect()
