@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from callscope.llm.words import WORD
+from callscope.session import checkpoint_dir
 
 BLOCK, SHARD_ROWS = 32, 10_000
 WEIGHTS, SHARE, MOST = (5, 2, 1), 1.5, 2
@@ -76,13 +77,14 @@ def mix_sources(docs: DataFrame, seed: int = 0, block: int = BLOCK, shard_rows:
     times. Runs with the same rows and seed agree. Null is a source like any
     other, and rows without doc_id take part. Other columns are ignored.
     """
+    checkpoint_dir(docs.sparkSession)
     slots = -(-docs.count() // shard_rows) or 1
     rows = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
         F.xxhash64(F.lit(seed), "doc_id", "text").alias("order_key"),
     ).withColumn("slot", F.pmod("order_key", F.lit(slots)))
     # Rows are counted in as many slots as the largest source could fill; the others join theirs to fuller shards.
-    counted = rows.groupBy("source", "slot").agg(F.sum("size").alias("slot_size"), F.count(F.lit(1)).alias("n"))
+    counted = rows.groupBy("source", "slot").agg(F.sum("size").alias("slot_size"), F.count(F.lit(1)).alias("n")).checkpoint()
     shards = F.ceil(F.sum("n").over(Window.partitionBy("source")) / shard_rows)
     counted = counted.withColumn("shard", F.floor(F.col("slot") * shards / slots))
     targets = source_targets(counted.groupBy("source").agg(F.sum("slot_size").alias("source_size")), weights, share, most)
