@@ -1,81 +1,81 @@
 """Keyed upsert sink for Structured Streaming micro-batches.
 
-The output is a Parquet table partitioned by a hash bucket of the key.
-Each micro-batch (the update-mode rows of a streaming aggregation, i.e.
-the complete current value of every key it touched) is merged into only
-the buckets it touches: rows of those buckets whose key is not in the
-batch are kept, the batch rows replace the rest, and the buckets are
-overwritten with dynamic partition overwrite.
-
-Applying the same batch twice gives the same table, so a micro-batch
-replayed after a failure or restart neither loses nor duplicates rows.
-The merged rows are checkpointed before the write so the write does not
-read the partitions it replaces.
+Each micro-batch (the update-mode rows of a streaming aggregation, i.e. the
+complete current value of every key it touched) is written to a folder of its
+own under the table's path; the row of a key's latest batch is its current one.
+Nothing that was written is ever changed or removed, so a crash at any moment
+loses no row: a folder counts once Spark has marked it complete, and a replayed
+batch writes the same rows again to another folder. Every few batches, the
+current rows are also written as a whole, so readers need only the latest of
+those folders and the batches after it. Retention of older folders is left to
+the operator.
 """
 
 from __future__ import annotations
 
+import re
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callscope.session import checkpoint_dir
+BATCH = "_batch"
+_FOLDER = re.compile(r"(batch|whole)-(\d+)-\w+")
 
-BUCKET = "_bucket"
 
+def _folder(path: str, kind: str, batch_id: int) -> str:
+    return f"{path}/{kind}-{batch_id}-{uuid.uuid4().hex}"
 
-def read_keyed_table(spark: SparkSession, path: str) -> DataFrame | None:
-    """The current table without its bucket column, or None if nothing was written yet."""
-    return spark.read.parquet(path).drop(BUCKET) if _has_data(spark, path) else None
 
+def _complete(spark: SparkSession, path: str) -> list[tuple[str, int, str]]:
+    """Kind, batch and path of every folder that was written to its end."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    root = hadoop.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [st.getPath().getName() for st in fs.listStatus(root)] if fs.exists(root) else []
+    found = [(m[1], int(m[2]), f"{path}/{m[0]}") for m in map(_FOLDER.fullmatch, names) if m]
+    return [f for f in found if fs.exists(hadoop.Path(f[2], "_SUCCESS"))]
 
-def _has_data(spark: SparkSession, path: str) -> bool:
-    """Whether a bucket has been written; a table that exists but can't be read is an error, not an empty one."""
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(folder) and any(st.getPath().getName().startswith(BUCKET) for st in fs.listStatus(folder))
+
+def _needed(folders: list[tuple[str, int, str]]) -> list[tuple[str, int, str]]:
+    """The latest folder with all rows and the batches after it."""
+    whole = max((f for f in folders if f[0] == "whole"), key=lambda f: f[1:], default=None)
+    return [f for f in folders if f[0] == "batch" and (whole is None or f[1] > whole[1])] + ([whole] if whole else [])
+
+
+def read_keyed_table(spark: SparkSession, path: str, key: str = "call_id") -> DataFrame | None:
+    """The current row of every key, or None if nothing was written yet."""
+    needed = _needed(_complete(spark, path))
+    if not needed:
+        return None
+    rows = spark.read.parquet(*[f[2] for f in needed])
+    columns = [c for c in rows.columns if c != BATCH]
+    latest = rows.groupBy(key).agg(F.max_by(F.struct(*columns), BATCH).alias("row"))
+    return latest.select("row.*")
 
 
 class KeyedUpsert:
     """``foreachBatch`` function that upserts rows by ``key`` into ``path``.
 
-    finish: optional transformation applied to each batch before merging
+    finish: optional transformation applied to each batch before it is written
         (e.g. turning aggregated state into report columns).
-    buckets: number of hash buckets; each batch rewrites only the buckets
-        its keys fall in.
+    merge_every: after how many batches all current rows are written as a whole.
     """
 
-    def __init__(self, path: str, key: str = "call_id", buckets: int = 64,
+    def __init__(self, path: str, key: str = "call_id", merge_every: int = 50,
                  finish: Callable[[DataFrame], DataFrame] | None = None):
         self.path = path
         self.key = key
-        self.buckets = buckets
+        self.merge_every = merge_every
         self.finish = finish
 
-    def _bucket(self):
-        return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         rows = self.finish(batch) if self.finish else batch
-        rows = rows.withColumn(BUCKET, self._bucket()).persist()
-        try:
-            self._merge(spark, rows)
-        finally:
-            rows.unpersist()
-
-    def _merge(self, spark: SparkSession, rows: DataFrame) -> None:
-        touched = [r[0] for r in rows.select(BUCKET).distinct().collect()]
-        if not touched:
-            return
-        merged = rows
-        if _has_data(spark, self.path):
-            current = spark.read.parquet(self.path).where(F.col(BUCKET).isin(*touched))
-            kept = current.join(rows.select(self.key), self.key, "left_anti")
-            merged = kept.unionByName(rows.select(*current.columns))
-            # the write below replaces the buckets this plan reads
-            checkpoint_dir(spark)
-            merged = merged.checkpoint(eager=True)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET).parquet(self.path))
+        self._write(rows, "batch", batch_id)
+        spark = batch.sparkSession
+        if len(_needed(_complete(spark, self.path))) > self.merge_every:
+            self._write(read_keyed_table(spark, self.path, self.key), "whole", batch_id)
+
+    def _write(self, rows: DataFrame, kind: str, batch_id: int) -> None:
+        rows.withColumn(BATCH, F.lit(batch_id).cast("long")).write.parquet(_folder(self.path, kind, batch_id))

@@ -123,17 +123,47 @@ def test_stream_restart_equals_batch(spark, sf0001):
         diff(spark_rows(got.select(*cols), cols), spark_rows(want, cols))
 
 
-def test_upsert_replay_is_harmless(spark):
+@pytest.mark.parametrize("merge_every", [1, 2, 50])
+def test_upsert_replay_is_harmless(spark, merge_every):
     # made-up keyed rows for the test
     path = tempfile.mkdtemp(prefix="upsert-") + "/t"
-    sink = KeyedUpsert(path, "call_id", buckets=4)
+    sink = KeyedUpsert(path, "call_id", merge_every)
     b1 = spark.createDataFrame([(1, 1.0), (2, 2.0), (3, 3.0)], "call_id long, v double")
     b2 = spark.createDataFrame([(2, 20.0), (4, 4.0)], "call_id long, v double")
+    b3 = spark.createDataFrame([(2, None)], "call_id long, v double")
+    assert read_keyed_table(spark, path) is None
     sink(b1, 0)
     sink(b2, 1)
     sink(b2, 1)
     got = sorted(tuple(r) for r in read_keyed_table(spark, path).select("call_id", "v").collect())
     assert got == [(1, 1.0), (2, 20.0), (3, 3.0), (4, 4.0)]
+    sink(b3, 2)
+    assert [r.v for r in read_keyed_table(spark, path).where("call_id = 2").collect()] == [None]
+
+
+@pytest.mark.parametrize("merge_every", [1, 50])
+def test_crash_during_a_write_loses_no_row(spark, merge_every, monkeypatch):
+    path = tempfile.mkdtemp(prefix="upsert-") + "/t"
+    sink = KeyedUpsert(path, "call_id", merge_every)
+    b1 = spark.createDataFrame([(1, 1.0), (2, 2.0)], "call_id long, v double")
+    b2 = spark.createDataFrame([(2, 20.0), (3, 3.0)], "call_id long, v double")
+    sink(b1, 0)
+    write = KeyedUpsert._write
+
+    def stopped(self, rows, kind, batch_id):
+        """Write the files, then stop before Spark marks them complete."""
+        before = set(os.listdir(path))
+        write(self, rows, kind, batch_id)
+        os.remove(f"{path}/{(set(os.listdir(path)) - before).pop()}/_SUCCESS")
+        raise InterruptedError
+
+    monkeypatch.setattr(KeyedUpsert, "_write", stopped)
+    with pytest.raises(InterruptedError):
+        sink(b2, 1)
+    assert sorted(map(tuple, read_keyed_table(spark, path).collect())) == [(1, 1.0), (2, 2.0)]
+    monkeypatch.undo()
+    sink(b2, 1)
+    assert sorted(map(tuple, read_keyed_table(spark, path).collect())) == [(1, 1.0), (2, 20.0), (3, 3.0)]
 
 
 def test_incremental_runs_equal_full_build(spark, sf0001, call_table):
