@@ -43,6 +43,7 @@ ENTRY_SCHEMA = T.StructType(
     ]
 )
 _ANY_ARRAY = T.ArrayType(T.StringType())
+_LAST = "end of payload"
 
 SCORE_TYPES = ("fixed", "tiered", "bundled", "low")
 
@@ -54,14 +55,11 @@ def _c(x) -> Column:
 def is_json_value(payload) -> Column:
     """True when the text is exactly one complete JSON value (any kind).
 
-    Wrapping the text in brackets and parsing it as an array rejects trailing
-    text after the first value and empty input, unless the text closes the
-    array itself; as a member of an object, such text is malformed.
+    The text is parsed as the first of two members of an array. Text after the
+    value adds members, breaks the array or closes it before the second one.
     """
-    wrapped = F.from_json(F.concat(F.lit("["), _c(payload), F.lit("]")), _ANY_ARRAY, JSON_OPTIONS)
-    member = F.from_json(F.concat(F.lit('{"v":'), _c(payload), F.lit("}")), "v string, _bad string",
-                         {**JSON_OPTIONS, "columnNameOfCorruptRecord": "_bad"})
-    return F.coalesce((F.size(wrapped) == 1) & member["_bad"].isNull(), F.lit(False))
+    array = F.from_json(F.concat(F.lit("["), _c(payload), F.lit(f',"{_LAST}"]')), _ANY_ARRAY, JSON_OPTIONS)
+    return F.coalesce((F.size(array) == 2) & (F.get(array, 1) == _LAST), F.lit(False))
 
 
 def _starts_object(text: Column) -> Column:
