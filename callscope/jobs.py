@@ -768,3 +768,17 @@ def call_table_compare(spark, tables_dir, old: str | None = None, new: str | Non
     folder = side_path or fresh_workspace(spark, "call_table_changes")
     reconciliation.table_changes(before, after).write.parquet(folder)
     return reconciliation.changes_by_column(spark.read.parquet(folder), after.count())
+
+
+def legacy_shards_import(spark, folder: str, base: str = "call_level_data", renamed=None,
+                         path: str | None = None, side_path: str | None = None) -> DataFrame:
+    """Store the call history of an earlier export's CSV shards as a call table at path.
+
+    Unreadable rows go to a side table with the reason.
+    """
+    from callscope.sources.legacy import read_legacy_shards
+    calls, aside = read_legacy_shards(spark, folder, base, renamed)
+    aside.write.parquet(side_path or fresh_workspace(spark, "unreadable_history"))
+    path = path or fresh_workspace(spark, "call_history")
+    write_call_table(calls, path)
+    return read_call_table(spark, path)
