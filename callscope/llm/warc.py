@@ -27,8 +27,13 @@ _PAGE = "urn:x-page:"
 RECORDS = "page_id long, record_type string, refers_to long, url string, payload_digest string, payload_bytes long, payload binary"
 
 
+def storage_uri(path: str) -> str:
+    """A path as Spark names it, as pyarrow does: s3a is s3, and dbfs is a folder of every machine."""
+    return re.sub(r"^(file:)?/+", "file:///", re.sub(r"^dbfs:/+", "/dbfs/", re.sub(r"^s3[an]:", "s3:", path)))
+
+
 def _storage(path: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(re.sub(r"^(file:)?/+", "file:///", path))
+    return fs.FileSystem.from_uri(storage_uri(path))
 
 
 def payload_digest(payload: bytes) -> str:

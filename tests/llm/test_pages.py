@@ -6,7 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 from callscope.llm.html_text import extract_text, main_text
-from callscope.llm.warc import payload_digest, read_archives, record, records_in_range, write_archives
+from callscope.llm.warc import payload_digest, read_archives, record, records_in_range, storage_uri, write_archives
 
 SCHEMA = "page_id long, url string, html string, text string, size long"
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style></head><body class="has-sidebar">
@@ -91,3 +91,8 @@ def test_gzip_header_inside_a_payload_is_no_record(tmp_path):
     file = pa.PythonFile(io.BytesIO(data), mode="r")
     for step in (1, 100, 333):
         assert sum(len(list(records_in_range(file, a, min(a + step, len(data))))) for a in range(0, len(data), step)) == 5
+
+
+def test_names_of_shared_storage():
+    names = {"/a/b": "file:///a/b", "file:/a": "file:///a", "file:///a": "file:///a", "s3a://bucket/a": "s3://bucket/a", "dbfs:/a": "file:///dbfs/a", "hdfs://host/a": "hdfs://host/a"}
+    assert {k: storage_uri(k) for k in names} == names
