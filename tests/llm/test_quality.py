@@ -3,6 +3,9 @@
 import random
 from collections import Counter
 
+import pytest
+
+from callscope.llm import quality
 from callscope.llm.quality import drop_low_quality, language_references, quality_verdicts
 
 FUNCTION_WORDS = {
@@ -47,6 +50,25 @@ def test_verdicts(spark):
     assert drop_low_quality(docs.limit(0)).count() == 0
 
 
+def test_references_come_from_every_labelled_document(spark, monkeypatch):
+    rng = random.Random(9)
+    words = [w + "é" * (k % 2) for k, w in enumerate("".join(rng.choices("abcdeXY7,$", k=4)) for _ in range(400))]
+    texts = [" ".join(rng.choices(words, weights=range(1, 401), k=rng.randint(90, 140))) for _ in range(300)]
+    docs = spark.createDataFrame([(i, t, "de" if i % 3 else "en", "x", 1) for i, t in enumerate(texts)], SCHEMA)
+    monkeypatch.setattr(quality, "FEW_TEXTS", 10)
+    monkeypatch.setattr(quality, "FIRST_BUCKETS", 3)
+    found = {r["lang"]: r for r in language_references(docs)}
+    listed = sorted({w for r in found.values() for w in r["words"]})
+    for lang, r in found.items():
+        own = [t.split() for i, t in enumerate(texts) if ("de" if i % 3 else "en") == lang and len(t.split()) >= 100]
+        times = Counter(w for t in own for w in set(t))
+        assert r["words"] == sorted(sorted(times, key=lambda w: (-times[w], w))[:15])
+        shares = [sum(t.count(w) / len(t) for t in own) / len(own) for w in listed]
+        assert r["word_shares"] == pytest.approx([*shares, 1 - sum(shares)])
+        classes = [sum(sum(c in k for c in "".join(t)) / len("".join(t)) for t in own) / len(own) for k in quality.CLASSES]
+        assert r["class_shares"] == pytest.approx([*classes, 1 - sum(classes)])
+
+
 def test_rare_language_has_its_own_reference(spark):
     rng = random.Random(5)
     def prose(lang, size=200):
@@ -55,7 +77,7 @@ def test_rare_language_has_its_own_reference(spark):
     short = [(1000 + i, prose("de", 60), "de", "x", 1) for i in range(400)]
     rare = [(2000, prose("es"), "es", "x", 1), (2001, prose("es"), "es", "x", 1), (2002, prose("de"), "de", "x", 1)]
     docs = spark.createDataFrame(many + short + rare, SCHEMA)
-    references = language_references(docs, sample=20)
+    references = language_references(docs)
     assert [r["lang"] for r in references] == ["de", "en", "es"]
     assert quality_verdicts(docs, references).where("doc_id >= 2000 and passed").count() == len(rare)
 
