@@ -50,13 +50,11 @@ def test_verdicts(spark):
     assert drop_low_quality(docs.limit(0)).count() == 0
 
 
-def test_references_come_from_every_labelled_document(spark, monkeypatch):
+def test_references_come_from_every_labelled_document(spark):
     rng = random.Random(9)
     words = [w + "é" * (k % 2) for k, w in enumerate("".join(rng.choices("abcdeXY7,$", k=4)) for _ in range(400))]
     texts = [" ".join(rng.choices(words, weights=range(1, 401), k=rng.randint(90, 140))) for _ in range(300)]
     docs = spark.createDataFrame([(i, t, "de" if i % 3 else "en", "x", 1) for i, t in enumerate(texts)], SCHEMA)
-    monkeypatch.setattr(quality, "FEW_TEXTS", 10)
-    monkeypatch.setattr(quality, "FIRST_BUCKETS", 3)
     found = {r["lang"]: r for r in language_references(docs)}
     listed = sorted({w for r in found.values() for w in r["words"]})
     for lang, r in found.items():
@@ -95,3 +93,10 @@ def test_languages_are_learned(spark):
     # Documents of a language that no label names are like no reference.
     known = language_references(docs.where("lang != 'ru'"))
     assert quality_verdicts(docs, known).where("passed and lang = 'ru'").count() == 0
+
+
+def test_learning_runs_no_python_on_executors(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, "the end " * 60, "en", "x", 1)], SCHEMA)
+    monkeypatch.setattr(type(docs), "mapInArrow", None)
+    [found] = language_references(docs)
+    assert found["words"] == ["end", "the"] and found["word_shares"] == [0.5, 0.5, 0.0]
