@@ -24,3 +24,13 @@ def test_more_partitions_only_within(spark):
             assert spark.conf.get(NAME) == "37"
         raise KeyError
     assert spark.conf.get(NAME) == before
+
+
+def test_own_number_of_spark_is_raised_and_merging_bounded(spark):
+    session = spark.newSession()
+    names = NAME, "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    session.conf.unset(NAME)
+    before = [session.conf.get(n) for n in names]
+    with shuffle_partitions(session, 1234):
+        assert [session.conf.get(n) for n in names] == ["1234", str(8 << 20)]
+    assert [session.conf.get(n) for n in names] == before
