@@ -104,7 +104,7 @@ def rebuild_calls(src: TableSource, ids: DataFrame, plan_points: DataFrame,
         plan_points=plan_points,
         attributes=K.call_attributes(raw["call_records"]),
         sales=K.sold_product(raw["plan_orders"], raw["order_points"]),
-        p=p,
+        p=p, materialize=True,
     )
 
 

@@ -3,6 +3,7 @@
 import pytest
 
 from callscope.jobs import source
+from callscope.plans.call_level import build_call_table
 from callscope.session import shuffle_partitions
 from callscope.sources import tables
 
@@ -34,3 +35,17 @@ def test_own_number_of_spark_is_raised_and_merging_bounded(spark):
     with shuffle_partitions(session, 1234):
         assert [session.conf.get(n) for n in names] == ["1234", str(8 << 20)]
     assert [session.conf.get(n) for n in names] == before
+
+
+def test_build_runs_few_joins_at_a_time(spark, sf001, monkeypatch):
+    """Each join on call ids holds memory of its own for as long as its stage runs."""
+    joins, frame = [], type(spark.range(1))
+    checkpoint = frame.checkpoint
+
+    def counted(df, eager=True):
+        joins.append(df._jdf.queryExecution().optimizedPlan().toString().count("Join "))
+        return checkpoint(df, eager)
+
+    monkeypatch.setattr(frame, "checkpoint", counted)
+    build_call_table(source(spark, sf001), materialize=True)
+    assert len(joins) > 1 and max(joins) <= 6, joins
