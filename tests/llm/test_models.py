@@ -3,14 +3,19 @@
 import math
 import os
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from callscope.llm import suffix_tree_lm as tree
+from callscope.llm.blocks import distinct
 from callscope.llm.bpe import encode_and_decode
 from callscope.llm.language_id import codewords, predict_language, train
 from callscope.llm.suffix_tree_lm import DEPTH, LEAST_COUNT, LEAST_DIVERGENCE, score_documents
+from callscope.llm.words import split_words
 
 SCHEMA = "doc_id long, text string, lang string, score string, block long"
 SYLLABLES = {"aa": ["tha", "ing", "er"], "bb": ["sch", "ung", "der"], "cc": ["eau", "que", "les"], "dd": ["ción", "los", "ado"], "ee": ["szy", "nie", "prz"]}
@@ -135,3 +140,27 @@ def test_word_spread_thinly_counts_by_its_total(spark):
     assert ("edge",) in kept
     for r in score_documents(docs, F.lit(False), block_bytes=100_000).collect():
         assert abs(r.score - logs[r.doc_id]) < 1e-6 * -logs[r.doc_id]
+
+
+def test_a_block_of_frequent_sequences_takes_little_memory():
+    """In a large corpus nearly all sequences of a block are frequent; a task then holds the most."""
+    texts = pa.array([" ".join(map(str, part)) for part in np.random.default_rng(3).integers(0, 5000, (400, 500))])
+    words = split_words(texts, lower=True)
+    data, at = tree.symbols(words, np.ones(len(words.hashes), bool))
+    counts = []
+    for known in range(tree.SINGLY + 1):
+        new = [*tree.levels(data, [n >= LEAST_COUNT for n in counts])][known:]
+        keys, place = tree.together(new)
+        times = np.concatenate([np.bincount(level.place) for level in new])
+        counts.append(np.bincount(place, times, len(keys)).astype(np.int64) * LEAST_COUNT)
+    hashes, place = distinct(words.hashes)
+    single, chance = tree._singles(data, at, np.bincount(place)[place] * LEAST_COUNT, tree.Totals(len(hashes), 0, len(place) * LEAST_COUNT, len(texts) * LEAST_COUNT))
+    state = data, single, chance, counts
+    tracemalloc.start()
+    try:
+        contexts, over = tree.divergences(*state, np.ones(len(data), bool), len(texts) * LEAST_COUNT)
+        tree.symbol_logs(*state, over >= 0, len(texts) * LEAST_COUNT)
+        assert tracemalloc.get_traced_memory()[1] < 300 * len(data)
+    finally:
+        tracemalloc.stop()
+    assert len(contexts) > len(data)
